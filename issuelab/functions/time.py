@@ -15,7 +15,7 @@ def whole_days_between(start_text, end_ts) -> Column:
     """
     s = start_text if isinstance(start_text, Column) else F.col(start_text)
     e = end_ts if isinstance(end_ts, Column) else F.col(end_ts)
-    return F.timestampdiff("DAY", F.try_to_timestamp(s), e)
+    return F.timestamp_diff("DAY", F.try_to_timestamp(s), e)
 
 
 def date_range_filter(ts, start: str | None, end: str | None) -> Column:
