@@ -9,12 +9,14 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from issuelab import schemas
+from issuelab.sources import storage
 
 
 def table_path(location: str, name: str) -> str:
@@ -79,43 +81,49 @@ def read_corpus_csv(spark: SparkSession, path: str, schema: T.StructType = schem
             .option("escape", '"').option("mode", "PERMISSIVE").csv(path))
 
 
-def write_corpus_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write (or append) a corpus as CSV with a header; white space is kept as is."""
+def write_corpus_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a new corpus, or append to one (``mode='append'``), as CSV with a header.
+
+    White space is kept as is.  Existing files are never replaced.
+    """
+    if mode not in ("errorifexists", "append"):
+        raise ValueError("mode must be 'errorifexists' or 'append'")
     (df.write.mode(mode).option("header", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def write_stats_json(stats: DataFrame, path: str) -> None:
     """Write a one-row profile as one JSON document."""
-    stats.coalesce(1).write.mode("overwrite").json(path)
+    stats.coalesce(1).write.mode("errorifexists").json(path)
 
 
 def write_snapshot(df: DataFrame, base: str, name: str, version: int) -> str:
-    """Write a new versioned snapshot of a table and publish it last.
+    """Write a new snapshot version of a table and publish it last.
 
-    A version whose ``_PUBLISHED`` marker exists is skipped, so a retried
-    batch never writes twice.  Readers take the highest published version.
+    The data goes to a fresh attempt folder; the ``_PUBLISHED`` marker,
+    written after it, names the attempt.  A version that is already published
+    is left alone, so a retried batch never writes twice, and nothing is
+    ever overwritten or removed.
     """
-    target = os.path.join(base, name, f"v={version:012d}")
-    marker = os.path.join(target, "_PUBLISHED")
-    if os.path.exists(marker):
-        return target
-    df.write.mode("overwrite").parquet(target)
-    with open(marker, "w", encoding="utf-8") as fh:
-        fh.write(str(version))
-    return target
+    spark = df.sparkSession
+    version_dir = os.path.join(base, name, f"v={version:012d}")
+    marker = os.path.join(version_dir, "_PUBLISHED")
+    if storage.exists(spark, marker):
+        return os.path.join(version_dir, storage.read_text(spark, marker).strip())
+    attempt = f"a={uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(os.path.join(version_dir, attempt))
+    storage.write_text(spark, marker, attempt)
+    return os.path.join(version_dir, attempt)
 
 
 def latest_snapshot(spark: SparkSession, base: str, name: str, schema: T.StructType) -> DataFrame | None:
     """The highest published version of a snapshot table, or None."""
     root = os.path.join(base, name)
-    if not os.path.isdir(root):
-        return None
-    versions = sorted(d for d in os.listdir(root)
-                      if d.startswith("v=") and os.path.exists(os.path.join(root, d, "_PUBLISHED")))
-    if not versions:
-        return None
-    return spark.read.schema(schema).parquet(os.path.join(root, versions[-1]))
+    for version in reversed([d for d in storage.list_names(spark, root) if d.startswith("v=")]):
+        marker = os.path.join(root, version, "_PUBLISHED")
+        if storage.exists(spark, marker):
+            return spark.read.schema(schema).parquet(os.path.join(root, version, storage.read_text(spark, marker).strip()))
+    return None
 
 
 def seed_if_empty(table: DataFrame, rows: DataFrame) -> DataFrame:
