@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,15 +37,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as named by ``spark.checkpoint.dir``.
 
     Only a local session (a laptop or a test run) without the setting gets a
-    fresh folder of its own; a cluster session without it is an error, since a
-    machine-local folder would not survive the loss of that machine.
+    folder of its own, one stable folder under the system temp directory so
+    saved models and stream state carry over between local sessions.  A
+    cluster session without it is an error, since a machine-local folder would
+    not survive the loss of that machine.
     """
     sc = spark.sparkContext
     current = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not current:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder")
-        current = tempfile.mkdtemp(prefix="issuelab-ckpt-")
+        current = os.path.join(tempfile.gettempdir(), "issuelab-local-checkpoints")
+        os.makedirs(current, exist_ok=True)
         spark.conf.set("spark.checkpoint.dir", current)
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(current)
