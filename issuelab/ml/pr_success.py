@@ -14,10 +14,11 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from issuelab.functions.draw import draw_unit
+from issuelab.operators.asof import count_before
 
 DEFAULT_PROBABILITY = 0.75
 CATEGORICAL = ["skill_level", "primary_language", "difficulty", "language"]
@@ -27,19 +28,12 @@ NUMERIC = ["prior_completed", "comment_count", "days_open"]
 def enrollment_features(enrollments: DataFrame, users: DataFrame, issues: DataFrame) -> DataFrame:
     """Per enrollment: user and issue fields and the user's completions finished before it started.
 
-    The prior count is an as-of running sum over one user's enrollment and
-    completion events, completions first on equal times.
+    The prior count is an as-of count of the user's completions strictly
+    before the enrollment started, balanced for users with many rows.
     """
-    starts = enrollments.select("id", "user_id", F.col("enrolled_at").alias("t"), F.lit(1).alias("kind"),
-                                F.lit(0).alias("done"))
-    ends = (enrollments.where((F.col("status") == "completed") & F.col("completed_at").isNotNull())
-            .select(F.lit(None).cast("long").alias("id"), "user_id", F.col("completed_at").alias("t"),
-                    F.lit(0).alias("kind"), F.lit(1).alias("done")))
-    w = Window.partitionBy("user_id").orderBy(F.col("t").asc_nulls_last(), "kind").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    timeline = starts.unionByName(ends).withColumn("cum", F.sum("done").over(w))
-    prior = timeline.where(F.col("kind") == 1).select("id", F.when(F.col("t").isNull(), 0)
-                                                       .otherwise(F.col("cum")).alias("prior_completed"))
+    ends = enrollments.where(F.col("status") == "completed").select("user_id", "completed_at")
+    prior = count_before(enrollments.select("id", "user_id", "enrolled_at"), ends, "id", "user_id", "enrolled_at",
+                         "completed_at", "prior_completed").select("id", "prior_completed")
     u = users.select(F.col("id").alias("user_id"), "skill_level", "primary_language")
     i = issues.select(F.col("id").alias("issue_id"), "difficulty", "language", "comment_count", "days_open")
     out = enrollments.join(prior, "id", "left").join(u, "user_id", "left").join(i, "issue_id", "left")

@@ -10,7 +10,7 @@ invalid payload qualifies for nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,6 +18,7 @@ from issuelab.functions import text as tx
 from issuelab.functions.draw import draw_key
 from issuelab.functions.json import is_valid, parse_json, variant_scalar
 from issuelab.functions.time import date_range_filter, whole_days_between
+from issuelab.operators.asof import count_before
 
 S = T.StringType()
 
@@ -106,41 +107,12 @@ def attach_experience(closed: DataFrame, experience: DataFrame) -> DataFrame:
 
 
 def experience_as_of(closed: DataFrame, prs: DataFrame, bucket: str = "hour") -> DataFrame:
-    """Merges by the resolver strictly before each closure (an as-of count).
-
-    Exact and skew-safe without pairing closures with merges:
-
-    * merges are counted per (contributor, time bucket) with partial
-      aggregation, and a running sum over one contributor's buckets (a few
-      thousand rows even for the busiest login) gives the merges of all
-      earlier buckets;
-    * inside the closure's own bucket, closures and merges are interleaved by
-      time, closures first on ties, and a running count gives the merges
-      strictly before each closure.
-    """
-    c = (closed.select("event_id", "resolver", F.col("closed_at").alias("ts"))
-         .withColumn("tb", F.date_trunc(bucket, "ts")))
-    p = (prs.where(F.col("contributor").isNotNull())
-         .select(F.col("contributor").alias("resolver"), F.col("merged_at").alias("ts"))
-         .withColumn("tb", F.date_trunc(bucket, "ts")))
-    per_bucket = p.groupBy("resolver", "tb").agg(F.count(F.lit(1)).alias("n"))
-    marks = c.where(F.col("resolver").isNotNull()).select("resolver", "tb").distinct()
-    timeline = (marks.select("resolver", "tb", F.lit(0).cast("long").alias("n"), F.lit(0).alias("kind"))
-                .unionByName(per_bucket.select("resolver", "tb", "n", F.lit(1).alias("kind"))))
-    upto = Window.partitionBy("resolver").orderBy("tb", "kind").rowsBetween(Window.unboundedPreceding, 0)
-    earlier = (timeline.withColumn("earlier", F.sum("n").over(upto)).where(F.col("kind") == 0)
-               .select("resolver", "tb", "earlier"))
-    inside = (c.select("event_id", "resolver", "tb", "ts", F.lit(0).alias("is_merge"))
-              .unionByName(p.select(F.lit(None).cast("long").alias("event_id"), "resolver", "tb", "ts",
-                                    F.lit(1).alias("is_merge"))))
-    w = Window.partitionBy("resolver", "tb").orderBy("ts", "is_merge").rowsBetween(Window.unboundedPreceding, 0)
-    same = (inside.withColumn("same", F.sum("is_merge").over(w)).where(F.col("is_merge") == 0)
-            .select("event_id", "same"))
-    n = (F.coalesce("earlier", F.lit(0)) + F.when(F.col("resolver").isNotNull(), F.coalesce("same", F.lit(0)))
-         .otherwise(F.lit(0))).cast("long")
-    out = (c.join(earlier, ["resolver", "tb"], "left").join(same, "event_id", "left")
-           .withColumn("prior_merged_prs_as_of", n))
-    return out.select("event_id", "resolver", F.col("ts").alias("closed_at"), "prior_merged_prs_as_of",
+    """Merges by the resolver strictly before each closure (an as-of count, balanced for hot logins)."""
+    probes = closed.select("event_id", "resolver", "closed_at")
+    events = prs.select(F.col("contributor").alias("resolver"), "merged_at")
+    out = count_before(probes, events, "event_id", "resolver", "closed_at", "merged_at",
+                       "prior_merged_prs_as_of", bucket)
+    return out.select("event_id", "resolver", "closed_at", "prior_merged_prs_as_of",
                       experience_label(F.col("prior_merged_prs_as_of")).alias("difficulty"))
 
 
