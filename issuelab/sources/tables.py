@@ -76,9 +76,15 @@ def read_issue_pages(spark: SparkSession, path: str, kind: str) -> DataFrame:
 
 
 def read_corpus_csv(spark: SparkSession, path: str, schema: T.StructType = schemas.TAGGED_CORPUS) -> DataFrame:
-    """A UTF-8 CSV corpus with a header and quoted multi-line bodies."""
+    """A UTF-8 CSV corpus with a header and quoted multi-line bodies.
+
+    The record separator is set to LF explicitly: left to detect it, the
+    parser drops a NUL at the end of a record's last value.
+    """
     return (spark.read.schema(schema).option("header", True).option("multiLine", True)
-            .option("escape", '"').option("mode", "PERMISSIVE").csv(path))
+            .option("escape", '"').option("mode", "PERMISSIVE")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .option("lineSep", "\n").csv(path))
 
 
 def write_corpus_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -88,7 +94,7 @@ def write_corpus_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> N
     """
     if mode not in ("errorifexists", "append"):
         raise ValueError("mode must be 'errorifexists' or 'append'")
-    (df.write.mode(mode).option("header", True).option("escape", '"')
+    (df.write.mode(mode).option("header", True).option("escape", '"').option("quoteAll", True).option("lineSep", "\n")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
