@@ -197,3 +197,21 @@ def test_upsert_users_keeps_email_on_empty_login(spark):
     got = {r["github_id"]: r for r in lc.upsert_users(acts, users).collect()}
     assert got[10]["email"] == "a@x.test" and got[10]["github_username"] == "new" and not got[10]["is_new"]
     assert got[11]["skill_level"] == "beginner" and got[11]["points_total"] == 0 and got[11]["is_new"]
+
+
+def test_synthetic_issues(spark):
+    from issuelab.operators import synthetic as sy
+    df = sy.synthesize_issues(spark, 1001, seed=7).toPandas()
+    assert df.difficulty.value_counts().to_dict() == {"beginner": 400, "intermediate": 350, "advanced": 250}
+    for name, _, titles, comments, days, body, tags, pool in sy.CLASSES:
+        part = df[df.difficulty == name]
+        assert part.comment_count.between(*comments).all() and part.days_open.between(*days).all()
+        assert part.body_length.between(*body).all() and part.num_labels.between(*tags).all()
+        assert part.title.map(lambda t: t.rsplit(" #", 1)[0] in titles).all()
+        labs = part.labels.str.split(",")
+        assert labs.map(lambda l: len(set(l)) == len(l) and set(l) <= set(pool)).all()
+        assert (labs.map(len) == part.num_labels.clip(upper=len(pool))).all()
+        assert (part.has_good_first_issue == labs.map(lambda l: int("good first issue" in l))).all()
+    cols = list(df.columns)
+    again = sy.synthesize_issues(spark, 1001, seed=7).repartition(3).toPandas()
+    assert df.sort_values(cols).reset_index(drop=True).equals(again.sort_values(cols).reset_index(drop=True))
