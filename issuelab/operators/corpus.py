@@ -293,8 +293,8 @@ def append_corpus(corpus: DataFrame, api: DataFrame) -> DataFrame:
 
 def collect_corpus(api: DataFrame, corpus: DataFrame, n_search: int = 1000, n_repo: int = 800) -> DataFrame:
     """Grow the corpus from landed pages: cap, label, gate, shape, drop seen URLs, keep one row per URL."""
-    items = api.where(F.col("pull_request").isNull())
-    capped = items.join(cap_per_group(items, n_search, n_repo).select("fetch_id"), "fetch_id", "left_semi")
+    kept = cap_per_group(api, n_search, n_repo).select("fetch_id")
+    capped = api.join(kept, "fetch_id", "left_semi").where(F.col("pull_request").isNull())
     tags = label_by_tags(capped).select("fetch_id", F.col("difficulty").alias("difficulty_label"),
                                         F.lit("tags").alias("source"), F.lit(1).alias("priority"))
     repo = label_by_repo(capped).select("fetch_id", F.col("difficulty").alias("difficulty_label"),
