@@ -18,18 +18,18 @@ def whole_days_between(start_text, end_ts) -> Column:
     return F.timestamp_diff("DAY", F.try_to_timestamp(s), e)
 
 
+def utc(text: str) -> dt.datetime:
+    """An ISO date or time read as a UTC instant (independent of the session zone)."""
+    value = dt.datetime.fromisoformat(text)
+    return value if value.tzinfo else value.replace(tzinfo=dt.timezone.utc)
+
+
 def date_range_filter(ts, start: str | None, end: str | None) -> Column:
     """Inclusive UTC date range on a timestamp, written as timestamp bounds so the scan can prune."""
     c = ts if isinstance(ts, Column) else F.col(ts)
     cond = F.lit(True)
     if start is not None:
-        cond = cond & (c >= F.lit(dt.datetime.fromisoformat(start)))
+        cond = cond & (c >= F.lit(utc(start)))
     if end is not None:
-        nxt = dt.datetime.fromisoformat(end) + dt.timedelta(days=1)
-        cond = cond & (c < F.lit(nxt))
+        cond = cond & (c < F.lit(utc(end) + dt.timedelta(days=1)))
     return cond
-
-
-def utc_timestamp(text: str) -> Column:
-    """A timestamp literal read in the session zone (UTC)."""
-    return F.to_timestamp(F.lit(text))

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from issuelab.functions.time import utc
 from issuelab.operators.corpus import keep_first
 from issuelab.operators.rewards import checks_of
 from issuelab.schemas import LEVELS
@@ -53,7 +54,9 @@ def admitted_rows(decisions: DataFrame) -> DataFrame:
 
 
 def _as_of(as_of: str | dt.datetime) -> Column:
-    return F.lit(as_of if isinstance(as_of, dt.datetime) else dt.datetime.fromisoformat(as_of))
+    if isinstance(as_of, str):
+        return F.lit(utc(as_of))
+    return F.lit(as_of if as_of.tzinfo else as_of.replace(tzinfo=dt.timezone.utc))
 
 
 def stale_message(issue_id: Column) -> Column:
