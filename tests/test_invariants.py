@@ -29,3 +29,16 @@ def test_recommend_ignores_partitioning(spark, sf001):
     shuffled = rec.recommend(t.app_users.repartition(7), t.app_issues.repartition(3, "language"),
                              t.enrollments.repartition(5), t.app_repos.repartition(2)).toPandas()
     assert_same_rows(shuffled, base)
+
+
+def test_keep_first_equals_first_row_by_window(spark):
+    from issuelab.operators.corpus import keep_first
+    # A third of the rows share one key; NULL keys form one group.
+    df = spark.range(2000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).when(F.col("id") % 11 == 0, F.lit(None))
+        .otherwise(F.concat(F.lit("k"), (F.col("id") % 97).cast("string"))).alias("key"),
+        (F.xxhash64("id") % 1000).alias("ord"), "id", F.concat(F.lit("v"), F.col("id").cast("string")).alias("val"))
+    got = keep_first(df, ["key"], ["ord", "id"]).toPandas()
+    w = Window.partitionBy("key").orderBy("ord", "id")
+    expected = df.withColumn("rn", F.row_number().over(w)).where("rn = 1").drop("rn").toPandas()
+    assert_same_rows(got, expected)
