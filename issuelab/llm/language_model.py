@@ -76,10 +76,18 @@ def count_tokens(texts: DataFrame) -> DataFrame:
 
 
 def summarise(counts: DataFrame) -> Corpus:
+    """Read the corpus's totals; at most ``FREQUENT`` words come to the driver, found by a histogram of their counts."""
     total = counts.agg(F.sum("n"), F.count(F.lit(1))).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
-    frequent = {r["word"]: r["n"] for r in top}
-    names = [END, *[r["word"] for r in top if r["word"] != END][:WORD_CLASSES - 1]]
+    height = F.floor(F.log2("n") * 32)
+    levels = counts.groupBy(height.alias("height")).count().orderBy(F.desc("height")).collect()
+    low, words = float("inf"), 0
+    for level in levels:
+        words += level["count"]
+        if words > FREQUENT:
+            break
+        low = level["height"]
+    frequent = {r["word"]: r["n"] for r in counts.where(height >= low).collect()}
+    names = [END, *sorted(frequent.keys() - {END}, key=lambda w: (-frequent[w], w))[:WORD_CLASSES - 1]]
     singles = {w: i for i, w in enumerate(names)}
     rest = counts.where(~F.col("word").isin(names)).groupBy(ending_class(F.col("word")).alias("k")).agg(F.sum("n"), F.count(F.lit(1)))
     in_class = np.ones(ENDING_CLASSES)

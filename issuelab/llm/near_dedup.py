@@ -36,6 +36,7 @@ BLOCK = 1024
 
 _PAD = np.uint64(0x5851F42D4C957F2D)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+_PLACES = mix(np.arange(1, SHINGLE + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -50,10 +51,10 @@ def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     row, value = row[there], (hash_words(bare)[code] if len(code) else np.zeros(0, np.uint64))[there]
     count = np.bincount(row, minlength=len(texts))
     place = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
-    one, two = np.zeros(len(texts), np.uint64), np.zeros(len(texts), np.uint64)
     spot = mix(value + place.astype(np.uint64) * _STEP)
-    np.add.at(one, row, spot)
-    np.add.at(two, row, mix(spot + _PAD))
+    ends = np.cumsum(count)
+    sums = [np.concatenate([[np.uint64(0)], np.cumsum(h, dtype=np.uint64)]) for h in (spot, (spot ^ _PAD) * (spot | np.uint64(1)))]
+    one, two = (total[ends] - total[ends - count] for total in sums)
 
     padded = np.where(count, np.maximum(count, SHINGLE), 0)
     start = np.cumsum(padded) - padded
@@ -62,9 +63,10 @@ def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     n = np.where(count, padded - SHINGLE + 1, 0)
     text = np.repeat(np.arange(len(texts)), n)
     begin = start[text] + np.arange(len(text)) - np.repeat(np.cumsum(n) - n, n)
-    key = np.zeros(len(text), np.uint64)
+    key = np.zeros(max(len(line) - SHINGLE + 1, 0), np.uint64)
     for i in range(SHINGLE):
-        key = mix(key * np.uint64(3) + line[begin + i])
+        key += line[i:i + len(key)] * _PLACES[i]
+    key = mix(key[begin])
     # The row stands in the upper 16 bits, so one sort groups the shingles of each text.
     key, times = np.unique(text.astype(np.uint64) << np.uint64(48) | key >> np.uint64(16), return_counts=True)
     return (key >> np.uint64(48)).astype(np.int64), key & np.uint64((1 << 48) - 1), times, np.stack([one, two])
@@ -73,17 +75,19 @@ def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
 def signatures(row: np.ndarray, shingle: np.ndarray, weight: np.ndarray, texts: int, registers: int) -> np.ndarray:
     """ProbMinHash signatures: for each text and register the shingle that arrived first."""
     time, first = np.full(texts * registers, np.inf), np.zeros(texts * registers, np.uint64)
-    now, turn = np.zeros(len(row)), np.uint64(0)
+    now, salt, turn = np.zeros(len(row)), np.zeros(1, np.uint64), 0
     while len(row):
-        turn += np.uint64(1)
-        draw = mix(shingle + turn * _STEP)
+        salt, turn = salt + _STEP, turn + 1
+        draw = mix(shingle + salt)
         now = now - np.log(((draw >> np.uint64(11)).astype(np.float64) + 0.5) / 2.0 ** 53) / weight
         register = ((mix(draw) >> np.uint64(32)) * np.uint64(registers) >> np.uint64(32)).astype(np.int64)
         spot = row * registers + register
         np.minimum.at(time, spot, now)
         won = time[spot] == now
         first[spot[won]] = shingle[won]
-        on = now < time.reshape(texts, registers).max(axis=1)[row]
+        if turn < 8 or turn % 8 == 0:
+            latest = time.reshape(texts, registers).max(axis=1)
+        on = now < latest[row]
         row, shingle, weight, now = row[on], shingle[on], weight[on], now[on]
     return first.reshape(texts, registers)
 
@@ -145,6 +149,7 @@ def _block_links(batches: Iterator) -> Iterator:
             holds[owner[here], code[here] - low] = 1
             shared += holds @ holds.T
         linked = shared >= SIMILARITY * (size[:, None] + size[None, :] - shared)
+        np.fill_diagonal(linked, True)
         label = np.arange(len(sets))
         while True:
             low = np.array([label[near].min() for near in linked])
