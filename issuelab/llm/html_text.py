@@ -104,7 +104,7 @@ def blocks(page: str) -> list[tuple[str, float, _Element]]:
 def _leaning(text: str, linked: float, element: _Element) -> float:
     """What the classifier says of a block: above 0 for content."""
     heading = 1.0 if element.tag in ("h1", "h2", "h3") else 0.0
-    return element.good + element.bad + heading + min(2.0, math.log2(1 + len(text) / 80)) - 4.0 * linked - 1.0
+    return element.good + element.bad + heading + min(2.0, math.log2(1 + len(text) / 80)) - 2.5 * linked
 
 
 def _distance(one: _Element, two: _Element) -> int:

@@ -25,7 +25,8 @@ def _cell(doc_id, cells: int) -> Column:
 def _ring(spark, shards: int, nodes: int, cells: int) -> DataFrame:
     """One row ``places``: the virtual nodes in clockwise order as structs ``(at, shard)``."""
     shard = F.col("id") % shards
-    node = F.struct(F.pmod(F.xxhash64("id", F.lit("node")), F.lit(cells)).alias("at"), shard.alias("shard"))
+    at = F.pmod(F.xxhash64(shard, F.expr(f"id div {shards}"), F.lit("node")), F.lit(cells))
+    node = F.struct(at.alias("at"), shard.alias("shard"))
     return spark.range(shards * nodes).agg(F.sort_array(F.collect_list(node)).alias("places"))
 
 
