@@ -22,9 +22,18 @@ def parse_json(c, schema: T.StructType) -> Column:
                        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
 
 
+def is_one_object(raw: Column) -> Column:
+    """True when the text is one JSON object and nothing else.
+
+    The parsers stop at the end of the object; inside brackets, text after it
+    is an error or one more element.
+    """
+    return F.coalesce((F.json_array_length(F.concat(F.lit("["), raw, F.lit("]"))) == 1) & raw.rlike(r"^\s*\{"), F.lit(False))
+
+
 def is_valid(parsed: Column, raw: Column) -> Column:
     """True when the raw text was parsed as a JSON object."""
-    return raw.isNotNull() & parsed.isNotNull() & parsed[CORRUPT].isNull()
+    return parsed.isNotNull() & parsed[CORRUPT].isNull() & is_one_object(raw)
 
 
 def variant_scalar(v: Column, path: str) -> Column:

@@ -44,14 +44,19 @@ def enrollment_features(enrollments: DataFrame, users: DataFrame, issues: DataFr
     return out
 
 
-def _pipeline(seed: int) -> Pipeline:
+def _pipeline(seed: int, categories: int) -> Pipeline:
+    """``categories``: the most distinct values of a categorical column; a tree needs a bin for each, and one for unseen."""
     idx = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
     vec = VectorAssembler(inputCols=[f"{c}_idx" for c in CATEGORICAL] + NUMERIC, outputCol="features")
     rf = RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=50, maxDepth=5, seed=seed,
-                                maxBins=64)
+                                maxBins=max(32, categories + 2))
     return Pipeline(stages=idx + [vec, rf])
 
 
+def _most_categories(features: DataFrame) -> int:
+    return max(features.agg(*[F.countDistinct(c) for c in CATEGORICAL]).first())
+
+
 def labelled(features: DataFrame) -> DataFrame:
     lab = (F.when(F.col("status") == "completed", 1.0)
            .when(F.col("status").isin("dropped", "stale"), 0.0))
@@ -66,7 +71,7 @@ def predict_pr_success(enrollments: DataFrame, users: DataFrame, issues: DataFra
     if train.select("label").distinct().count() < 2:
         return active.select(F.col("id").alias("enrollment_id"), "user_id", "issue_id",
                              F.lit(DEFAULT_PROBABILITY).alias("probability"))
-    model = _pipeline(seed).fit(train)
+    model = _pipeline(seed, _most_categories(train)).fit(train)
     out = model.transform(active)
     return out.select(F.col("id").alias("enrollment_id"), "user_id", "issue_id",
                       F.element_at(vector_to_array("probability"), 2).alias("probability"))
@@ -77,6 +82,6 @@ def holdout_auc(enrollments: DataFrame, users: DataFrame, issues: DataFrame, see
     """Area under the ROC curve on a seeded hold-out of finished enrollments."""
     data = labelled(enrollment_features(enrollments, users, issues)).withColumn("_d", draw_unit("id", seed))
     train, held = data.where(F.col("_d") >= test), data.where(F.col("_d") < test)
-    model = _pipeline(seed).fit(train)
+    model = _pipeline(seed, _most_categories(train)).fit(train)
     return BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(
         model.transform(held))

@@ -157,11 +157,6 @@ def label_archive(events: DataFrame, limit: int | None = 60000, seed: int = 42,
     return out.drop("event_id")
 
 
-CORPUS_COLUMNS = ["github_issue_id", "title", "description", "repo_full_name", "resolver", "resolver_prior_prs",
-                  "difficulty", "title_length", "description_length", "code_block_count", "comment_count",
-                  "days_open", "issue_created_at", "closed_at"]
-
-
 def null_profile(df: DataFrame) -> DataFrame:
     """NULL count per column, in column order, from one aggregate."""
     cols = df.columns
@@ -173,20 +168,19 @@ def null_profile(df: DataFrame) -> DataFrame:
 
 def code_block_counts(events: DataFrame) -> DataFrame:
     """Fences per issue body with the closed-pairs and split-fence block counts."""
-    p = parsed(one_per_event(events.where(F.col("type") == "IssuesEvent")))
-    body = F.when(F.col("valid"), F.col("p.issue.body"))
-    f = tx.fence_count(body)
-    return p.select("event_id", f.alias("fences"), F.floor(f / 2).cast("int").alias("closed_form"),
-                    F.ceil(f / 2).cast("int").alias("split_form"))
+    p = parsed(events, "IssuesEvent")
+    counted = one_per_event(p.select("event_id", tx.fence_count(F.when(F.col("valid"), F.col("p.issue.body"))).alias("fences")))
+    return counted.select("event_id", "fences", F.floor(F.col("fences") / 2).cast("int").alias("closed_form"),
+                          F.ceil(F.col("fences") / 2).cast("int").alias("split_form"))
 
 
 def days_open(events: DataFrame) -> DataFrame:
     """Whole days from each closed issue's creation text to the closing event."""
-    p = parsed(one_per_event(events.where(F.col("type") == "IssuesEvent")))
+    p = parsed(events, "IssuesEvent")
     p = p.where(F.col("valid") & (F.col("p.action") == "closed"))
-    return p.select("event_id", F.col("p.issue.created_at").alias("issue_created_at"),
-                    F.col("created_at").alias("closed_at"),
-                    whole_days_between(F.col("p.issue.created_at"), F.col("created_at")).alias("days_open"))
+    return one_per_event(p.select(
+        "event_id", F.col("p.issue.created_at").alias("issue_created_at"), F.col("created_at").alias("closed_at"),
+        whole_days_between(F.col("p.issue.created_at"), F.col("created_at")).alias("days_open")))
 
 
 JSON_PATHS = [("action", "$.action"), ("issue_id", "$.issue.id"), ("issue_title", "$.issue.title"),

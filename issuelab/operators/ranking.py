@@ -4,7 +4,8 @@ A plain ``row_number() OVER (PARTITION BY g ORDER BY o)`` sends each group to
 one task, so a group holding a third of the rows becomes one task holding a
 third of the data.  ``rank_within`` range-partitions on ``(g, o)`` instead:
 every task gets an equal slice, numbers its rows locally and adds the number
-of rows of the same group in earlier slices.  The offset table has at most
+of rows of the same group in earlier slices.  The slices are written once and
+read twice: cut anew for each use, they could differ.  The offset table has at most
 one row per (slice, group) and is aggregated, never collected.
 """
 
@@ -15,6 +16,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from issuelab.session import materialize
+
 
 def rank_within(df: DataFrame, group_cols: list[str], order_cols: list, name: str = "rank",
                 partitions: int | None = None) -> DataFrame:
@@ -26,10 +29,10 @@ def rank_within(df: DataFrame, group_cols: list[str], order_cols: list, name: st
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g) for g in group_cols] + [F.col(o) if isinstance(o, str) else o for o in order_cols]
-    sliced = (df.repartitionByRange(n, *keys)
-              .sortWithinPartitions(*keys)
-              .withColumn("_slice", F.spark_partition_id())
-              .withColumn("_seqno", F.monotonically_increasing_id()))
+    sliced = materialize(df.repartitionByRange(n, *keys)
+                         .sortWithinPartitions(*keys)
+                         .withColumn("_slice", F.spark_partition_id())
+                         .withColumn("_seqno", F.monotonically_increasing_id()))
     counts = (sliced.groupBy("_slice", *group_cols)
               .agg(F.count(F.lit(1)).alias("_rows"), F.min("_seqno").alias("_first")))
     earlier = Window.partitionBy(*group_cols).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from issuelab.sources.tables import read_table
@@ -20,9 +18,3 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.location, name)
-
-
-def sql_text(module_file: str, name: str) -> str:
-    """Reference SQL stored next to an operator module."""
-    with open(os.path.join(os.path.dirname(module_file), f"{name}.sql"), encoding="utf-8") as fh:
-        return fh.read()

@@ -122,10 +122,13 @@ def write_snapshot(df: DataFrame, base: str, name: str, version: int) -> str:
     return os.path.join(version_dir, attempt)
 
 
-def latest_snapshot(spark: SparkSession, base: str, name: str, schema: T.StructType) -> DataFrame | None:
-    """The highest published version of a snapshot table, or None."""
+def latest_snapshot(spark: SparkSession, base: str, name: str, schema: T.StructType,
+                    before: int | None = None) -> DataFrame | None:
+    """The highest published version of a snapshot table, below ``before`` if given, or None."""
     root = os.path.join(base, name)
     for version in reversed([d for d in storage.list_names(spark, root) if d.startswith("v=")]):
+        if before is not None and int(version[2:]) >= before:
+            continue
         marker = os.path.join(root, version, "_PUBLISHED")
         if storage.exists(spark, marker):
             return spark.read.schema(schema).parquet(os.path.join(root, version, storage.read_text(spark, marker).strip()))

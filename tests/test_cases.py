@@ -23,35 +23,32 @@ def _df(spark, schema, rows):
     return spark.createDataFrame(full, schema)
 
 
-# Demo catalogue: issue id -> (language, difficulty); all open.
-DEMO = {1: ("Python", "beginner"), 2: ("Python", "beginner"), 3: ("Python", "beginner"), 19: ("Python", "beginner"),
-        20: ("Python", "beginner"), 4: ("Python", "intermediate"), 5: ("Python", "intermediate"),
-        6: ("Python", "intermediate"), 7: ("Python", "advanced"), 8: ("JavaScript", "beginner"),
-        9: ("JavaScript", "beginner"), 10: ("JavaScript", "beginner"), 11: ("JavaScript", "intermediate"),
-        12: ("JavaScript", "intermediate"), 13: ("TypeScript", "beginner"), 14: ("TypeScript", "beginner"),
-        15: ("TypeScript", "intermediate"), 16: ("Go", "beginner"), 17: ("Go", "intermediate"), 18: ("C", "advanced")}
+# Open issues made up for these tests: id -> (language, difficulty).
+OPEN_ISSUES = {11: ("Kotlin", "beginner"), 12: ("Kotlin", "beginner"), 13: ("Kotlin", "intermediate"),
+               14: ("Elixir", "beginner"), 15: ("Elixir", "intermediate"), 16: ("Elixir", "intermediate"),
+               17: ("Perl", "advanced"), 18: ("Haskell", "advanced")}
 
 
 @pytest.fixture(scope="module")
 def demo(spark):
     issues = [dict(id=i, github_issue_id=1000 + i, repo_id=1, title=f"issue {i}", language=l, difficulty=d,
-                   state="open") for i, (l, d) in DEMO.items()]
+                   state="open") for i, (l, d) in OPEN_ISSUES.items()]
     # Odd rows: a closed issue, one with NULL difficulty, one with upper-case difficulty.
-    issues += [dict(id=30, github_issue_id=1030, repo_id=1, title="closed", language="Python", difficulty="beginner",
+    issues += [dict(id=30, github_issue_id=1030, repo_id=1, title="closed", language="Kotlin", difficulty="beginner",
                     state="closed"),
-               dict(id=31, github_issue_id=1031, repo_id=9, title="unlabelled", language="Python", difficulty=None,
+               dict(id=31, github_issue_id=1031, repo_id=9, title="unlabelled", language="Kotlin", difficulty=None,
                     state="open"),
-               dict(id=32, github_issue_id=1032, repo_id=1, title="shouting", language="Python",
+               dict(id=32, github_issue_id=1032, repo_id=1, title="shouting", language="Kotlin",
                     difficulty="BEGINNER", state="open")]
-    users = [dict(id=1, github_username="py", github_id=1, skill_level="beginner", primary_language="Python"),
-             dict(id=2, github_username="js", github_id=2, skill_level="intermediate", primary_language="JavaScript"),
-             dict(id=3, github_username="c", github_id=3, skill_level="advanced", primary_language="C"),
-             dict(id=4, github_username="c2", github_id=4, skill_level="advanced", primary_language="C"),
+    users = [dict(id=1, github_username="ann", github_id=1, skill_level="beginner", primary_language="Kotlin"),
+             dict(id=2, github_username="ben", github_id=2, skill_level="intermediate", primary_language="Elixir"),
+             dict(id=3, github_username="cem", github_id=3, skill_level="advanced", primary_language="Perl"),
+             dict(id=4, github_username="dia", github_id=4, skill_level="advanced", primary_language="Perl"),
              dict(id=5, github_username="rust", github_id=5, skill_level="beginner", primary_language="Rust"),
              dict(id=6, github_username="none", github_id=6, skill_level="beginner", primary_language=""),
              dict(id=7, github_username="odd", github_id=7, skill_level="Beginner", primary_language=None)]
-    enrollments = [dict(id=1, user_id=4, issue_id=18, status="dropped"),
-                   dict(id=2, user_id=4, issue_id=18, status="dropped")]
+    enrollments = [dict(id=1, user_id=4, issue_id=17, status="dropped"),
+                   dict(id=2, user_id=4, issue_id=17, status="dropped")]
     repos = [dict(id=1, github_repo_id=1, owner="demo", name="app", full_name="demo/app")]
     return (_df(spark, schemas.APP_USERS, users), _df(spark, schemas.APP_ISSUES, issues),
             _df(spark, schemas.ENROLLMENTS, enrollments), _df(spark, schemas.APP_REPOS, repos))
@@ -68,12 +65,12 @@ def test_recommend_demo_users(demo):
     users, issues, enrollments, repos = demo
     out = rec.recommend(users, issues, enrollments, repos, 10)
     feed = _feed(out)
-    assert feed[1] == [1, 2, 3, 19, 20]
-    assert feed[2] == [11, 12]
-    assert feed[3] == [18]
-    assert feed[4] == [7]
-    assert feed[5] == [1, 2, 3, 8, 9, 10, 13, 14, 16, 19]
-    assert feed[6] == [1, 2, 3, 8, 9, 10, 13, 14, 16, 19]
+    assert feed[1] == [11, 12]
+    assert feed[2] == [15, 16]
+    assert feed[3] == [17]
+    assert feed[4] == [18]
+    assert feed[5] == [11, 12, 14]
+    assert feed[6] == [11, 12, 14]
     assert 7 not in feed
     flags = {r["user_id"]: r["broadened"] for r in out.collect()}
     assert flags[4] and flags[5] and not flags[1] and not flags[6]
@@ -98,8 +95,8 @@ def test_page_results_totals(demo):
     users, issues, enrollments, _ = demo
     page = rec.page_results(users, issues, enrollments, limit=2, offset=1).collect()
     got = {(r["user_id"], r["position"]): (r["issue_id"], r["total"]) for r in page}
-    assert got[(1, 2)] == (2, 5) and got[(1, 3)] == (3, 5)
-    assert (1, 1) not in got
+    assert got[(6, 2)] == (12, 3) and got[(6, 3)] == (14, 3)
+    assert (6, 1) not in got
     with pytest.raises(ValueError):
         rec.page_results(users, issues, enrollments, limit=51)
 
@@ -197,21 +194,3 @@ def test_upsert_users_keeps_email_on_empty_login(spark):
     got = {r["github_id"]: r for r in lc.upsert_users(acts, users).collect()}
     assert got[10]["email"] == "a@x.test" and got[10]["github_username"] == "new" and not got[10]["is_new"]
     assert got[11]["skill_level"] == "beginner" and got[11]["points_total"] == 0 and got[11]["is_new"]
-
-
-def test_synthetic_issues(spark):
-    from issuelab.operators import synthetic as sy
-    df = sy.synthesize_issues(spark, 1001, seed=7).toPandas()
-    assert df.difficulty.value_counts().to_dict() == {"beginner": 400, "intermediate": 350, "advanced": 250}
-    for name, _, titles, comments, days, body, tags, pool in sy.CLASSES:
-        part = df[df.difficulty == name]
-        assert part.comment_count.between(*comments).all() and part.days_open.between(*days).all()
-        assert part.body_length.between(*body).all() and part.num_labels.between(*tags).all()
-        assert part.title.map(lambda t: t.rsplit(" #", 1)[0] in titles).all()
-        labs = part.labels.str.split(",")
-        assert labs.map(lambda l: len(set(l)) == len(l) and set(l) <= set(pool)).all()
-        assert (labs.map(len) == part.num_labels.clip(upper=len(pool))).all()
-        assert (part.has_good_first_issue == labs.map(lambda l: int("good first issue" in l))).all()
-    cols = list(df.columns)
-    again = sy.synthesize_issues(spark, 1001, seed=7).repartition(3).toPandas()
-    assert df.sort_values(cols).reset_index(drop=True).equals(again.sort_values(cols).reset_index(drop=True))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -42,3 +43,22 @@ def test_keep_first_equals_first_row_by_window(spark):
     w = Window.partitionBy("key").orderBy("ord", "id")
     expected = df.withColumn("rn", F.row_number().over(w)).where("rn = 1").drop("rn").toPandas()
     assert_same_rows(got, expected)
+
+
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_rank_within_on_wide_rows_of_many_files(spark, tmp_path, reuse):
+    """Enough rows that range bounds are sampled, a column outside the order, and a group with a third of the rows."""
+    rows = spark.range(300_000, numPartitions=12).select(
+        F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 50).alias("g"), F.xxhash64("id").alias("o"), "id",
+        F.sha2(F.col("id").cast("string"), 256).alias("extra"))
+    path = str(tmp_path / "rows")
+    rows.write.parquet(path)
+    before = spark.conf.get("spark.sql.exchange.reuse")
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        got = rank_within(spark.read.parquet(path), ["g"], ["o", "id"], "pos").toPandas()
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", before)
+    assert len(got) == 300_000 and got.id.is_unique
+    got = got.sort_values(["g", "o", "id"])
+    assert (got.pos == got.groupby("g").cumcount() + 1).all()
