@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from issuelab.operators import archive as ar
 from issuelab.operators import corpus as cp
+from issuelab.operators import insights
 from issuelab.plans.common import Tables
 
 
@@ -94,3 +95,17 @@ def prepare_training_data(spark: SparkSession, location: str) -> DataFrame:
 def dataset_stats(spark: SparkSession, location: str) -> DataFrame:
     """One-row profile of the processed training corpus."""
     return cp.dataset_stats(prepare_training_data(spark, location))
+
+
+def _all_merges(spark: SparkSession, location: str) -> DataFrame:
+    return ar.merged_prs(Tables(spark, location).archive_events, "0001-01-01", "9999-12-30")
+
+
+def contributor_milestones(spark: SparkSession, location: str) -> DataFrame:
+    """When each contributor grew to intermediate and to advanced."""
+    return insights.contributor_milestones(_all_merges(spark, location))
+
+
+def contributor_retention(spark: SparkSession, location: str) -> DataFrame:
+    """How many newcomers of each month merge again in later months."""
+    return insights.contributor_retention(_all_merges(spark, location))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from issuelab.operators import community as cm
 from issuelab.operators import lifecycle as lc
 from issuelab.operators import rewards as rw
+from issuelab.operators import insights
 from issuelab.plans.common import Tables
 
 
@@ -126,3 +127,9 @@ def apply_updates(spark: SparkSession, location: str) -> DataFrame:
     """Field changes from withdrawals and profile edits."""
     t = Tables(spark, location)
     return lc.apply_updates(t.user_actions, t.enrollments, t.app_users)
+
+
+def enrollment_outcomes(spark: SparkSession, location: str) -> DataFrame:
+    """Whether people finish the issues they take."""
+    t = Tables(spark, location)
+    return insights.enrollment_outcomes(t.enrollments, t.app_users, t.app_issues)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from issuelab.functions import text as tx
 from issuelab.operators import corpus as cp
+from issuelab.operators import insights
 from issuelab.plans.common import Tables
 
 
@@ -138,3 +139,9 @@ def append_corpus(spark: SparkSession, location: str) -> DataFrame:
 def collect_corpus(spark: SparkSession, location: str) -> DataFrame:
     """The corpus grown from landed pages, one row per URL."""
     return cp.collect_corpus(_api(spark, location), _corpus(spark, location))
+
+
+def cleaned_label_report(spark: SparkSession, location: str) -> DataFrame:
+    """What cleaning does to the shares of the difficulty labels."""
+    rows = _corpus(spark, location)
+    return insights.cleaned_label_report(rows, cp.clean_corpus(rows))

@@ -6,6 +6,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 import tempfile
@@ -59,6 +60,8 @@ def _norm(v):
         if v is pd.NaT:
             return None
         return (v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v).isoformat()
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return f"{v.isoformat()}T00:00:00"
     if isinstance(v, np.ndarray):
         return tuple(_norm(x) for x in v.tolist())
     if isinstance(v, (list, tuple)):

@@ -62,3 +62,12 @@ def test_rank_within_on_wide_rows_of_many_files(spark, tmp_path, reuse):
     assert len(got) == 300_000 and got.id.is_unique
     got = got.sort_values(["g", "o", "id"])
     assert (got.pos == got.groupby("g").cumcount() + 1).all()
+
+
+def test_cleaning_report_counts_every_label(spark, sf001):
+    from issuelab.plans import corpus
+    got = {r["label"]: r for r in corpus.cleaned_label_report(spark, sf001).collect()}
+    assert sum(r["rows_before"] for r in got.values()) == Tables(spark, sf001).tagged_corpus.count()
+    assert sum(r["rows_after"] for r in got.values()) == corpus.clean_corpus(spark, sf001).count()
+    assert {k for k, r in got.items() if r["rows_after"]} <= {"beginner", "intermediate", "advanced"} <= set(got)
+    assert all(r["rows_after"] <= r["rows_before"] for r in got.values())
