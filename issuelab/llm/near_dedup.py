@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -132,32 +133,30 @@ def _similar(pairs: DataFrame, elements: DataFrame) -> DataFrame:
     return pairs.join(one, "a").join(two, "b").where(shared >= SIMILARITY * (every - shared)).select("a", "b")
 
 
-def _block_links(batches: Iterator) -> Iterator:
+def _block_links(group: pd.DataFrame) -> pd.DataFrame:
     """Links that connect the similar texts of one pair of blocks; never more than there are texts."""
-    import pandas as pd
-    for group in batches:
-        ids, sets = group["doc_id"].to_numpy(), [np.asarray(e) for e in group["elements"]]
-        size = np.array([len(s) for s in sets])
-        owner = np.repeat(np.arange(len(sets)), size)
-        _, code, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-        common = times[code] > 1
-        owner, code = owner[common], np.unique(code[common], return_inverse=True)[1]
-        shared = np.zeros((len(sets), len(sets)), np.float32)
-        for low in range(0, int(code.max(initial=-1)) + 1, 4096):
-            here = (code >= low) & (code < low + 4096)
-            holds = np.zeros((len(sets), 4096), np.float32)
-            holds[owner[here], code[here] - low] = 1
-            shared += holds @ holds.T
-        linked = shared >= SIMILARITY * (size[:, None] + size[None, :] - shared)
-        np.fill_diagonal(linked, True)
-        label = np.arange(len(sets))
-        while True:
-            low = np.array([label[near].min() for near in linked])
-            if (low == label).all():
-                break
-            label = low
-        moved = label != np.arange(len(sets))
-        yield pd.DataFrame({"a": ids[moved], "b": ids[label[moved]]})
+    ids, sets = group["doc_id"].to_numpy(), [np.asarray(e) for e in group["elements"]]
+    size = np.array([len(s) for s in sets])
+    owner = np.repeat(np.arange(len(sets)), size)
+    _, code, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    common = times[code] > 1
+    owner, code = owner[common], np.unique(code[common], return_inverse=True)[1]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    for low in range(0, int(code.max(initial=-1)) + 1, 4096):
+        here = (code >= low) & (code < low + 4096)
+        holds = np.zeros((len(sets), 4096), np.float32)
+        holds[owner[here], code[here] - low] = 1
+        shared += holds @ holds.T
+    linked = shared >= SIMILARITY * (size[:, None] + size[None, :] - shared)
+    np.fill_diagonal(linked, True)
+    label = np.arange(len(sets))
+    while True:
+        low = np.array([label[near].min() for near in linked])
+        if (low == label).all():
+            break
+        label = low
+    moved = label != np.arange(len(sets))
+    return pd.DataFrame({"a": ids[moved], "b": ids[label[moved]]})
 
 
 def near_duplicates(docs: DataFrame, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
@@ -220,5 +219,5 @@ def _open_links(member: DataFrame, classes: DataFrame, elements: DataFrame) -> D
              .withColumn("_other", F.explode(F.sequence(F.lit(0), blocks - 1)))
              .select("doc_id", "bucket", F.least("_own", "_other").alias("_x"), F.greatest("_own", "_other").alias("_y")))
     found = large.join(elements, "doc_id").groupBy("bucket", "_x", "_y").applyInPandas(
-        lambda group: next(_block_links(iter([group]))), "a bigint, b bigint")
+        _block_links, "a bigint, b bigint")
     return _similar(pairs, elements).union(found)
