@@ -135,6 +135,12 @@ def latest_snapshot(spark: SparkSession, base: str, name: str, schema: T.StructT
     return None
 
 
+def write_tables(tables: dict[str, DataFrame], base: str, version: int = 0) -> dict[str, DataFrame]:
+    """Publish each table as ``version`` of its name and return the published ones."""
+    return {name: df.sparkSession.read.schema(df.schema).parquet(write_snapshot(df, base, name, version))
+            for name, df in tables.items()}
+
+
 def seed_if_empty(table: DataFrame, rows: DataFrame) -> DataFrame:
     """Reference rows when ``table`` is empty, else ``table`` unchanged.
 
