@@ -18,7 +18,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-PLAN_MODULES = ["archive", "corpus", "community", "recommendations", "similarity", "webhooks", "ml"]
+PLAN_MODULES = ["archive", "corpus", "community", "changes", "recommendations", "similarity", "webhooks", "ml"]
 
 
 def jobs() -> dict:

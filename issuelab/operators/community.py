@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from issuelab import schemas
@@ -94,31 +94,35 @@ def seed_badge_catalog(badges: DataFrame, names: list[str] | None = None,
     return catalog if current.isEmpty() else current
 
 
-def _rule_rows(table: str, df: DataFrame, rule: str, column: str, cond) -> DataFrame:
-    return df.where(cond).select(F.lit(table).alias("table_name"), F.col("id").alias("row_id"),
-                                 F.lit(rule).alias("rule"), F.lit(column).alias("column_name"))
+def _row_rules(table: str) -> dict[tuple[str, str], Column]:
+    """``(rule, column) -> condition`` for the rules of a table that one row breaks by itself."""
+    rules = {("null", c): F.col(c).isNull() for c in schemas.NOT_NULL.get(table, [])}
+    rules |= {("enum", c): ~F.col(c).isin(*domain) for c, domain in schemas.ENUMS.get(table, {}).items()}
+    rules |= {("length", c): F.length(c) > n for c, n in schemas.MAX_LENGTH.get(table, {}).items()}
+    return rules
 
 
 def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows the declared schema would refuse: duplicate, null, enum, length and orphan."""
+    """Rows the declared schema would refuse: duplicate, null, enum, length and orphan.
+
+    All rules that a row breaks by itself are checked in one pass over its
+    table; only duplicates and orphans need joins, on single columns.
+    """
     parts = []
+
+    def report(table: str, rows: DataFrame, rule, column) -> None:
+        parts.append(rows.select(F.lit(table).alias("table_name"), F.col("id").alias("row_id"), rule.alias("rule"),
+                                 column.alias("column_name")))
+
+    for table, df in tables.items():
+        broken = F.array_compact(F.array(*[F.when(cond, F.struct(F.lit(rule).alias("rule"), F.lit(c).alias("column")))
+                                           for (rule, c), cond in _row_rules(table).items()]))
+        report(table, df.select("id", F.explode(broken).alias("broken")), F.col("broken.rule"), F.col("broken.column"))
     for table, cols in schemas.UNIQUE.items():
-        df = tables[table]
-        for c in cols:
-            dup = df.where(F.col(c).isNotNull()).groupBy(c).count().where("count > 1").select(c)
-            parts.append(_rule_rows(table, df.join(dup, c, "left_semi"), "duplicate", c, F.lit(True)))
-    for table, cols in schemas.NOT_NULL.items():
         for c in cols:
-            parts.append(_rule_rows(table, tables[table], "null", c, F.col(c).isNull()))
-    for table, enums in schemas.ENUMS.items():
-        for c, domain in enums.items():
-            parts.append(_rule_rows(table, tables[table], "enum", c, F.col(c).isNotNull() & ~F.col(c).isin(*domain)))
-    for table, limits in schemas.MAX_LENGTH.items():
-        for c, n in limits.items():
-            parts.append(_rule_rows(table, tables[table], "length", c, F.length(c) > n))
+            held = tables[table].select("id", c).where(F.col(c).isNotNull())
+            report(table, held.join(held.groupBy(c).count().where("count > 1"), c, "left_semi"), F.lit("duplicate"), F.lit(c))
     for (table, c), (ref_table, ref_col) in schemas.REFERENCES.items():
-        df = tables[table]
-        ref = tables[ref_table].select(F.col(ref_col).alias(c)).distinct()
-        orphans = df.where(F.col(c).isNotNull()).join(ref, c, "left_anti")
-        parts.append(_rule_rows(table, orphans, "orphan", c, F.lit(True)))
+        held = tables[table].select("id", c).where(F.col(c).isNotNull())
+        report(table, held.join(tables[ref_table].select(F.col(ref_col).alias(c)), c, "left_anti"), F.lit("orphan"), F.lit(c))
     return reduce(DataFrame.unionByName, parts)

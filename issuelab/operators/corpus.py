@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from issuelab.functions import text as tx
+from issuelab.functions.time import date_range_filter
 from issuelab.functions.draw import draw_key
 from issuelab.operators.ranking import first_n_per_group, rank_within
 from issuelab.schemas import LEVELS
@@ -227,13 +228,15 @@ def _tag_priority() -> Column:
     return F.array_min(F.transform("labels", lambda l: F.element_at(lookup, F.lower(l["name"]))))
 
 
-def label_by_tags(api: DataFrame, window: tuple[str, str] = TAG_WINDOW) -> DataFrame:
-    """One row per URL of search items: the highest-priority difficulty any of its tags gives."""
-    from issuelab.functions.time import date_range_filter
-    rows = api.where((F.col("page_kind") == "search") & F.col("pull_request").isNull()
+def _searched_issues(api: DataFrame, window: tuple[str, str]) -> DataFrame:
+    return api.where((F.col("page_kind") == "search") & F.col("pull_request").isNull()
                      & F.coalesce(F.col("html_url") != "", F.lit(False))
                      & date_range_filter("created_at", *window))
-    rows = rows.withColumn("prio", _tag_priority())
+
+
+def label_by_tags(api: DataFrame, window: tuple[str, str] = TAG_WINDOW) -> DataFrame:
+    """One row per URL of search items: the highest-priority difficulty any of its tags gives."""
+    rows = _searched_issues(api, window).withColumn("prio", _tag_priority())
     per_url = rows.groupBy(F.col("html_url").alias("url")).agg(
         F.min("prio").alias("prio"),
         F.min(F.struct("fetched_at", "page", "position", "fetch_id")).alias("first"))
@@ -292,11 +295,16 @@ def append_corpus(corpus: DataFrame, api: DataFrame) -> DataFrame:
 
 
 def collect_corpus(api: DataFrame, corpus: DataFrame, n_search: int = 1000, n_repo: int = 800) -> DataFrame:
-    """Grow the corpus from landed pages: cap, label, gate, shape, drop seen URLs, keep one row per URL."""
+    """Grow the corpus from landed pages: cap, label, gate, shape, drop seen URLs, keep one row per URL.
+
+    All items of a URL share the label that its tags give, so one that is too
+    short does not keep out another.
+    """
     kept = cap_per_group(api, n_search, n_repo).select("fetch_id")
     capped = api.join(kept, "fetch_id", "left_semi").where(F.col("pull_request").isNull())
-    tags = label_by_tags(capped).select("fetch_id", F.col("difficulty").alias("difficulty_label"),
-                                        F.lit("tags").alias("source"), F.lit(1).alias("priority"))
+    tagged = label_by_tags(capped).select(F.col("url").alias("html_url"), F.col("difficulty").alias("difficulty_label"))
+    tags = _searched_issues(capped, TAG_WINDOW).join(tagged, "html_url").select(
+        "fetch_id", "difficulty_label", F.lit("tags").alias("source"), F.lit(1).alias("priority"))
     repo = label_by_repo(capped).select("fetch_id", F.col("difficulty").alias("difficulty_label"),
                                         F.lit("repo").alias("source"), F.lit(2).alias("priority"))
     gated = capped.where(length_gate("collection"))

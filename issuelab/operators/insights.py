@@ -1,4 +1,4 @@
-"""Reports on how contributors grow and return, how enrollments end, and what cleaning does to the labels."""
+"""Reports on contributors, enrollments, the growth and cleaning of the corpus, and lost or doubled reward events."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from issuelab.operators.ranking import first_n_per_group
+from issuelab.operators.rewards import BADGE_EVENT, POINT_RULES
 
 LEVELS = ("beginner", "intermediate", "advanced")
 
@@ -74,3 +75,25 @@ def cleaned_label_report(before: DataFrame, after: DataFrame) -> DataFrame:
 
     return counts.select("label", "rows_before", "rows_after", share("rows_before").alias("share_before"),
                          share("rows_after").alias("share_after"))
+
+
+def corpus_growth_report(grown: DataFrame) -> DataFrame:
+    """Rows that each source added to the corpus, from the ``source`` of the grown one; always three rows."""
+    def rows(*sources: str):
+        return F.count_if(F.col("source").isin(*sources))
+
+    sizes = grown.agg(rows("existing").alias("stored"), rows("tags").alias("tags"), rows("repo").alias("repo"))
+    return sizes.selectExpr("""inline(array(
+        named_struct('source', 'tags', 'rows_before', stored, 'rows_added', tags, 'rows_after', stored + tags),
+        named_struct('source', 'repo', 'rows_before', stored + tags, 'rows_added', repo, 'rows_after', stored + tags + repo),
+        named_struct('source', 'total', 'rows_before', stored, 'rows_added', tags + repo, 'rows_after', stored + tags + repo)))""")
+
+
+def reconcile_rewards(points_log: DataFrame, user_badges: DataFrame, events: DataFrame) -> DataFrame:
+    """Users whose activity log holds more or fewer events of a type than awards were saved."""
+    awards = points_log.where(F.col("reason").isin(*POINT_RULES)).select("user_id", F.col("reason").alias("event_type"))
+    awards = awards.unionByName(user_badges.select("user_id", F.lit(BADGE_EVENT).alias("event_type")))
+    told = events.where(F.col("event_type").isin(*POINT_RULES, BADGE_EVENT)).select("user_id", "event_type")
+    both = awards.withColumn("saved", F.lit(True)).unionByName(told.withColumn("saved", F.lit(False)))
+    counts = both.groupBy("user_id", "event_type").agg(F.count_if("saved").alias("recorded"), F.count_if(~F.col("saved")).alias("logged"))
+    return counts.where("recorded <> logged").withColumn("difference", F.col("recorded") - F.col("logged"))

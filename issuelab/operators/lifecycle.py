@@ -18,6 +18,11 @@ from issuelab.operators.rewards import checks_of
 from issuelab.schemas import LEVELS
 
 DEFAULT_AS_OF = "2025-01-01 00:00:00"
+LOGIN_FIELDS = ["github_username", "email", "avatar_url"]
+SETTLED_FIELDS = ["points_total", "is_mentor"]
+USER_FIELDS = ["github_id", *LOGIN_FIELDS, "skill_level", "primary_language", *SETTLED_FIELDS]
+# Fields that withdrawals and profile edits may change.
+UPDATED_FIELDS = {"enrollment": ["status"], "user": ["skill_level", "primary_language"]}
 
 
 def admit_enrollments(actions: DataFrame, enrollments: DataFrame, issues: DataFrame) -> DataFrame:
@@ -156,3 +161,37 @@ def apply_updates(actions: DataFrame, enrollments: DataFrame, users: DataFrame)
         F.lit("user").alias("entity"), F.col("user_id").alias("entity_id"), F.lit("primary_language").alias("field"),
         F.col("new_language").alias("value"))
     return drops.unionByName(level).unionByName(lang)
+
+
+def apply_changes(changes: DataFrame, table: DataFrame, entity: str) -> DataFrame:
+    """``table`` with the field changes of ``apply_updates`` for its entity ('enrollment' or 'user')."""
+    mine = changes.where(F.col("entity") == entity)
+    fields = [f for f in UPDATED_FIELDS[entity] if f in table.columns]
+    new = mine.groupBy(F.col("entity_id").alias("_entity")).agg(
+        *[F.max(F.when(F.col("field") == f, F.col("value"))).alias(f"_new_{f}") for f in fields])
+    out = table.join(new, F.col("id") == F.col("_entity"), "left")
+    return out.select(*[F.coalesce(f"_new_{c}", c).alias(c) if c in fields else F.col(c) for c in table.columns])
+
+
+def refresh_users(actions: DataFrame, users: DataFrame, enrollments: DataFrame, settled: DataFrame) -> DataFrame:
+    """All users after logins, profile edits and settled contribution checks, with ``changed``.
+
+    ``settled`` has one row per user with an accepted check (``user_id,
+    points_total, is_mentor``).  Users created by a login have no id yet.
+    """
+    logins = upsert_users(actions, users)
+    login_of = users.where(F.col("github_id").isNotNull()).groupBy("github_id").agg(F.min("id").alias("id")).join(
+        logins.where("not is_new"), "github_id").select(
+        "id", F.lit(True).alias("_login"), *[F.col(c).alias(f"_{c}") for c in LOGIN_FIELDS])
+    edited = apply_changes(apply_updates(actions, enrollments, users), users, "user")
+    points = settled.select(F.col("user_id").alias("id"), F.lit(True).alias("_settled"),
+                            *[F.col(c).alias(f"_{c}") for c in SETTLED_FIELDS])
+    stored = users.select("id", F.struct(*USER_FIELDS).alias("_stored")).dropDuplicates(["id"])
+    now = edited.join(login_of, "id", "left").join(points, "id", "left").join(stored, "id", "left")
+    source = dict.fromkeys(LOGIN_FIELDS, "_login") | dict.fromkeys(SETTLED_FIELDS, "_settled")
+    now = now.select("id", "_stored", *[F.when(F.col(source[c]), F.col(f"_{c}")).otherwise(F.col(c)).alias(c)
+                                        if c in source else F.col(c) for c in USER_FIELDS])
+    kept = now.select(F.col("id").alias("user_id"), *USER_FIELDS, (~F.struct(*USER_FIELDS).eqNullSafe(F.col("_stored"))).alias("changed"))
+    new = logins.where("is_new").withColumn("user_id", F.lit(None).cast("long")).withColumn(
+        "primary_language", F.lit(None).cast("string")).withColumn("changed", F.lit(True))
+    return kept.unionByName(new.select(*kept.columns))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from issuelab.operators.community import enrollment_counts, ledger_sums
 from issuelab.operators.ranking import rank_within
+from issuelab.session import materialize
 
 # Points per ledger reason.
 POINT_RULES = {"merged_pr": 100, "first_contribution": 50, "streak": 20}
@@ -21,6 +22,8 @@ COMPLETION_BADGES = [("first_pr_merged", 1), ("5_prs_merged", 5), ("10_prs_merge
 MENTOR_POINTS = 500
 MENTOR_COMPLETIONS = 10
 MENTOR_TRIGGER = "mentor_promoted"
+# Event type of the activity log for an earned badge; ledger rows log their reason.
+BADGE_EVENT = "badge_earned"
 
 
 def checks_of(actions: DataFrame, kind: str) -> DataFrame:
@@ -130,7 +133,7 @@ def gamification_log(ledger_rows: DataFrame, badge_rows: DataFrame) -> DataFrame
     """One event per new ledger row and one 'badge_earned' per new badge."""
     a = ledger_rows.select("user_id", F.col("reason").alias("event_type"), F.col("points").cast("int"),
                            F.lit(None).cast("long").alias("badge_id"))
-    b = badge_rows.select("user_id", F.lit("badge_earned").alias("event_type"), F.lit(None).cast("int").alias("points"),
+    b = badge_rows.select("user_id", F.lit(BADGE_EVENT).alias("event_type"), F.lit(None).cast("int").alias("points"),
                           "badge_id")
     return a.unionByName(b)
 
@@ -145,13 +148,13 @@ def settle_contributions(actions: DataFrame, enrollments: DataFrame, users: Data
     (appended), ``events`` (gamification log) and ``users`` (totals and
     mentor flags).
     """
-    decisions = confirm_contributions(actions, enrollments)
+    decisions = materialize(confirm_contributions(actions, enrollments))
     completions = decisions.where(F.col("outcome") == "completed")
-    ledger = award_points(completions, enrollments)
+    ledger = materialize(award_points(completions, enrollments))
     enrollments_after = apply_completions(enrollments, completions)
     ledger_after = points_log.select("user_id", "points").unionByName(ledger.select("user_id", "points"))
-    stats = user_stats(users, enrollments_after, ledger_after)
-    badges_new = new_badges(met_rules(stats), badges, user_badges)
+    stats = materialize(user_stats(users, enrollments_after, ledger_after))
+    badges_new = materialize(new_badges(met_rules(stats), badges, user_badges))
     added = (ledger.groupBy("user_id").agg(F.sum("points").cast("long").alias("points_added"))
              .join(completions.groupBy("user_id").agg(F.count(F.lit(1)).cast("int").alias("completions_added")),
                    "user_id"))
@@ -163,15 +166,47 @@ def settle_contributions(actions: DataFrame, enrollments: DataFrame, users: Data
                        F.col("completed").cast("long").alias("completed_total"),
                        F.coalesce("new_badges", F.array().cast("array<string>")).alias("new_badges"),
                        (stored | F.coalesce(mentor_rule(), F.lit(False))).alias("is_mentor")))
-    users_after = (users.join(stats.select(F.col("user_id").alias("id"), "points", "completed"), "id", "left")
-                   .withColumn("points_total", F.coalesce(F.col("points"), F.lit(0)).cast("long"))
-                   .withColumn("is_mentor", F.coalesce("is_mentor", F.lit(False))
-                               | F.coalesce(mentor_rule(), F.lit(False)))
-                   .select(*users.columns))
+    settled = summary.select(F.col("user_id").alias("id"), F.col("points_total").alias("_points"), F.col("is_mentor").alias("_mentor"))
+    users_after = (users.join(settled, "id", "left").withColumn("points_total", F.coalesce("_points", "points_total"))
+                   .withColumn("is_mentor", F.coalesce("_mentor", "is_mentor")).select(*users.columns))
     return {"summary": summary, "decisions": decisions, "enrollments": enrollments_after, "ledger": ledger,
             "user_badges": badges_new, "events": gamification_log(ledger, badges_new), "users": users_after}
 
 
+def badge_causes(settled: dict[str, DataFrame]) -> DataFrame:
+    """``user_id, badge_id, action_id, created_at``: the accepted check after which each new badge's rule first held.
+
+    A user's n-th accepted check brings ``n`` completions and a known number
+    of points, so the n that meets a rule follows from the totals after the
+    run and the check is found by its number.
+    """
+    done = settled["decisions"].where(F.col("outcome") == "completed").select("user_id", "seq", "action_id", "completed_at")
+    done = rank_within(done, ["user_id"], ["seq", "action_id"], "n")
+    total = settled["summary"].select("user_id", "completions_added", "completed_total", "points_total")
+    needed = F.coalesce(*[F.when(F.col("trigger_condition") == t, F.lit(n)) for t, n in COMPLETION_BADGES],
+                        F.lit(MENTOR_COMPLETIONS))
+    spare = F.col("completed_total") - needed
+    spare_points = F.floor((F.col("points_total") - MENTOR_POINTS) / POINT_RULES["merged_pr"])
+    spare = F.when(F.col("trigger_condition") == MENTOR_TRIGGER, F.least(spare, spare_points)).otherwise(spare)
+    n = F.greatest(F.col("completions_added") - spare, F.lit(1)).cast("long")
+    return (settled["user_badges"].join(total, "user_id").withColumn("n", n).join(done, ["user_id", "n"])
+            .select("user_id", "badge_id", "action_id", F.col("completed_at").alias("created_at")))
+
+
+def activity_log(stored: DataFrame, settled: dict[str, DataFrame]) -> DataFrame:
+    """The stored activity log with one event more for each new ledger row and each badge that a check brought."""
+    times = settled["decisions"].where(F.col("outcome") == "completed").select("action_id", F.col("completed_at").alias("created_at"))
+    points = settled["ledger"].join(times, "action_id").select(
+        "action_id", "user_id", F.col("reason").alias("event_type"), F.lit(None).cast("long").alias("badge_id"), "created_at")
+    badges = badge_causes(settled).select("action_id", "user_id", F.lit(BADGE_EVENT).alias("event_type"), "badge_id", "created_at")
+    new = points.unionByName(badges).select(
+        F.lit(None).cast("long").alias("event_id"), "action_id", "user_id", "event_type", "badge_id",
+        F.lit(None).cast("string").alias("extra_data"), "created_at")
+    old = stored.select(F.col("id").alias("event_id"), F.lit(None).cast("long").alias("action_id"), "user_id", "event_type",
+                        F.lit(None).cast("long").alias("badge_id"), "extra_data", "created_at")
+    return old.unionByName(new)
+
+
 def extra_badges(enrollments: DataFrame, issues: DataFrame, badges: DataFrame,
                  user_badges: DataFrame) -> dict[str, DataFrame]:
     """First-enrollment, three-language and seven-day-streak badges, plus streak points.

@@ -14,8 +14,7 @@ tagmap AS (SELECT * FROM (VALUES
 rows AS (SELECT * FROM capped WHERE page_kind = 'search' AND pull_request IS NULL AND coalesce(html_url, '') <> ''
   AND created_at >= TIMESTAMPTZ '2022-01-01 00:00:00+00' AND created_at < TIMESTAMPTZ '2025-01-01 00:00:00+00'),
 lp AS (SELECT r.html_url AS url, min(m.prio) AS prio FROM rows r, unnest(r.labels) AS u(l) JOIN tagmap m ON m.tag = lower(l.name) GROUP BY 1),
-fr AS (SELECT html_url AS url, fetch_id, row_number() OVER (PARTITION BY html_url ORDER BY fetched_at, page, position, fetch_id) AS rn FROM rows),
-lbt AS (SELECT lp.url, fr.fetch_id, ['beginner', 'intermediate', 'advanced'][lp.prio + 1] AS difficulty FROM lp JOIN fr ON fr.url = lp.url AND fr.rn = 1),
+lbt AS (SELECT r.html_url AS url, r.fetch_id, ['beginner', 'intermediate', 'advanced'][lp.prio + 1] AS difficulty FROM lp JOIN rows r ON r.html_url = lp.url),
 lbr AS (SELECT fetch_id, html_url AS url, query AS repo_name, 'advanced' AS difficulty FROM capped
   WHERE page_kind = 'repo' AND pull_request IS NULL AND coalesce(html_url, '') <> ''
     AND NOT coalesce(list_bool_or(list_transform(labels, lambda l: lower(l.name) IN ('good first issue', 'good-first-issue', 'help wanted', 'help-wanted'))), false)),

@@ -133,3 +133,9 @@ def enrollment_outcomes(spark: SparkSession, location: str) -> DataFrame:
     """Whether people finish the issues they take."""
     t = Tables(spark, location)
     return insights.enrollment_outcomes(t.enrollments, t.app_users, t.app_issues)
+
+
+def reconcile_rewards(spark: SparkSession, location: str) -> DataFrame:
+    """Users whose activity log disagrees with their ledger or badges."""
+    t = Tables(spark, location)
+    return insights.reconcile_rewards(t.points_log, t.user_badges, t.gamification_events)

@@ -145,3 +145,8 @@ def cleaned_label_report(spark: SparkSession, location: str) -> DataFrame:
     """What cleaning does to the shares of the difficulty labels."""
     rows = _corpus(spark, location)
     return insights.cleaned_label_report(rows, cp.clean_corpus(rows))
+
+
+def corpus_growth_report(spark: SparkSession, location: str) -> DataFrame:
+    """Rows that tag searches and listed repositories add to the corpus."""
+    return insights.corpus_growth_report(collect_corpus(spark, location))

@@ -19,6 +19,10 @@ import pytest
 from issuelab.session import build_session
 
 
+# Made-up secret that signs the deliveries of the test tables.
+os.environ.setdefault("WEBHOOK_SECRET", "fixture-webhook-secret")
+
+
 @pytest.fixture(scope="session")
 def spark():
     s = build_session("local[8]", 8, extra={"spark.ui.showConsoleProgress": "false",
