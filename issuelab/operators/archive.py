@@ -10,7 +10,7 @@ invalid payload qualifies for nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,6 +19,7 @@ from issuelab.functions.draw import draw_key
 from issuelab.functions.json import is_valid, parse_json, variant_scalar
 from issuelab.functions.time import date_range_filter, whole_days_between
 from issuelab.operators.asof import count_before
+from issuelab.session import materialize
 
 S = T.StringType()
 
@@ -48,42 +49,76 @@ def one_per_event(df: DataFrame) -> DataFrame:
 
 
 def parsed(events: DataFrame, event_type: str | None = None) -> DataFrame:
-    """Events of one type with the payload parsed once into ``p`` and a ``valid`` flag."""
+    """Events of one type with the payload parsed into ``p`` and a ``valid`` flag.
+
+    The parsed value comes out of a one-element array: the optimizer copies
+    plain expressions into every filter and column that reads them, and each
+    copy would parse the payload again.
+    """
     df = events if event_type is None else events.where(F.col("type") == event_type)
-    return (df.withColumn("p", parse_json("payload", PAYLOAD))
+    return (df.select("*", F.explode(F.array(parse_json("payload", PAYLOAD))).alias("p"))
             .withColumn("valid", is_valid(F.col("p"), F.col("payload"))))
 
 
+def _is_closure() -> Column:
+    return (F.col("valid") & (F.col("p.action") == "closed") & (F.col("p.issue.state_reason") == "completed")
+            & F.col("p.issue.title").isNotNull() & F.col("p.issue.body").isNotNull())
+
+
+def _closure_columns() -> dict[str, Column]:
+    return {
+        "event_id": F.col("event_id"),
+        "github_issue_id": F.col("p.issue.id"),
+        "title": F.col("p.issue.title"),
+        "description": F.col("p.issue.body"),
+        "issue_author": F.col("p.issue.user.login"),
+        "resolver": F.col("p.sender.login"),
+        "repo_full_name": F.col("repo.name"),
+        "comment_count": F.col("p.issue.comments"),
+        "issue_created_at": F.col("p.issue.created_at"),
+        "closed_at": F.col("created_at"),
+        "days_open": whole_days_between(F.col("p.issue.created_at"), F.col("created_at")),
+    }
+
+
 def closed_issues(events: DataFrame, start: str = ISSUE_WINDOW[0], end: str = ISSUE_WINDOW[1]) -> DataFrame:
     """Completed issue closures with title and body, in an inclusive UTC date range."""
     p = parsed(events.where(date_range_filter("created_at", start, end)), "IssuesEvent")
-    keep = (F.col("valid") & (F.col("p.action") == "closed") & (F.col("p.issue.state_reason") == "completed")
-            & F.col("p.issue.title").isNotNull() & F.col("p.issue.body").isNotNull())
-    out = p.where(keep).select(
-        "event_id",
-        F.col("p.issue.id").alias("github_issue_id"),
-        F.col("p.issue.title").alias("title"),
-        F.col("p.issue.body").alias("description"),
-        F.col("p.issue.user.login").alias("issue_author"),
-        F.col("p.sender.login").alias("resolver"),
-        F.col("repo.name").alias("repo_full_name"),
-        F.col("p.issue.comments").alias("comment_count"),
-        F.col("p.issue.created_at").alias("issue_created_at"),
-        F.col("created_at").alias("closed_at"),
-        whole_days_between(F.col("p.issue.created_at"), F.col("created_at")).alias("days_open"),
-    )
-    return one_per_event(out)
+    return one_per_event(p.where(_is_closure()).select(*[c.alias(name) for name, c in _closure_columns().items()]))
+
+
+def _is_merge() -> Column:
+    return F.col("valid") & (F.col("p.action") == "closed") & (F.col("p.pull_request.merged") == "true")
 
 
 def merged_prs(events: DataFrame, start: str = PR_WINDOW[0], end: str = PR_WINDOW[1]) -> DataFrame:
     """Merged pull-request closures: ``merged`` is JSON true or the text 'true'."""
     p = parsed(events.where(date_range_filter("created_at", start, end)), "PullRequestEvent")
-    keep = F.col("valid") & (F.col("p.action") == "closed") & (F.col("p.pull_request.merged") == "true")
-    out = p.where(keep).select("event_id", F.col("actor.login").alias("contributor"),
-                               F.col("repo.name").alias("repo_full_name"), F.col("created_at").alias("merged_at"))
+    out = p.where(_is_merge()).select("event_id", F.col("actor.login").alias("contributor"),
+                                      F.col("repo.name").alias("repo_full_name"), F.col("created_at").alias("merged_at"))
     return one_per_event(out)
 
 
+def closures_and_merges(events: DataFrame, fields: list[str] | None = None, issue_window: tuple[str, str] = ISSUE_WINDOW,
+                        pr_window: tuple[str, str] = PR_WINDOW) -> tuple[DataFrame, DataFrame]:
+    """``closed_issues`` (all columns, or ``fields``) and the contributor and time of ``merged_prs``, from one scan.
+
+    Jobs that relate the two read the archive once this way; the few rows that
+    qualify are written and read from there.
+    """
+    closing = (F.col("type") == "IssuesEvent") & date_range_filter("created_at", *issue_window)
+    merging = (F.col("type") == "PullRequestEvent") & date_range_filter("created_at", *pr_window)
+    p = parsed(events.where(closing | merging))
+    found = p.where(F.when(F.col("type") == "IssuesEvent", _is_closure()).otherwise(_is_merge()))
+    columns = _closure_columns()
+    fields = fields or list(columns)
+    rows = materialize(one_per_event(found.select("type", *[columns[f].alias(f) for f in fields], F.col("actor.login").alias("_actor"),
+                                                  F.col("created_at").alias("_at"))))
+    return (rows.where("type = 'IssuesEvent'").select(*fields),
+            rows.where("type = 'PullRequestEvent'").select("event_id", F.col("_actor").alias("contributor"),
+                                                           F.col("_at").alias("merged_at")))
+
+
 def contributor_experience(prs: DataFrame) -> DataFrame:
     """Merged-PR count and first and last merge per contributor (partial aggregation absorbs hot logins)."""
     return prs.groupBy("contributor").agg(F.count(F.lit(1)).alias("prior_merged_prs"),
@@ -142,19 +177,18 @@ def label_archive(events: DataFrame, limit: int | None = 60000, seed: int = 42,
                   pr_window: tuple[str, str] = PR_WINDOW) -> DataFrame:
     """Raw archive events to the labelled corpus of completed closures with text features."""
     shard = events.where((F.col("day") >= F.lit(shards[0]).cast("date")) & (F.col("day") <= F.lit(shards[1]).cast("date")))
-    exp = contributor_experience(merged_prs(shard, *pr_window))
-    closed = closed_issues(shard, *issue_window).where((F.length("title") > 10) & (F.length("description") > 20))
-    out = attach_experience(closed, exp).select(
-        "event_id", "github_issue_id", "title", "description", "repo_full_name", "resolver", "resolver_prior_prs",
+    closed, prs = closures_and_merges(shard, None, issue_window, pr_window)
+    closed = closed.where((F.length("title") > 10) & (F.length("description") > 20))
+    if limit is not None:
+        closed = sample_rows(closed, limit, "event_id", seed)
+    return attach_experience(closed, contributor_experience(prs)).select(
+        "github_issue_id", "title", "description", "repo_full_name", "resolver", "resolver_prior_prs",
         "difficulty",
         F.length("title").cast("int").alias("title_length"),
         F.length("description").cast("int").alias("description_length"),
         tx.split_code_blocks("description").alias("code_block_count"),
         F.expr("try_cast(comment_count AS BIGINT)").alias("comment_count"),
         "days_open", "issue_created_at", "closed_at")
-    if limit is not None:
-        out = sample_rows(out, limit, "event_id", seed)
-    return out.drop("event_id")
 
 
 def null_profile(df: DataFrame) -> DataFrame:

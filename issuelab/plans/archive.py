@@ -38,15 +38,13 @@ def experience_label(spark: SparkSession, location: str) -> DataFrame:
 
 def attach_experience(spark: SparkSession, location: str) -> DataFrame:
     """Every completed closure with its resolver's merged-PR count and label."""
-    ev = _events(spark, location)
-    out = ar.attach_experience(ar.closed_issues(ev), ar.contributor_experience(ar.merged_prs(ev)))
-    return out.select("event_id", "resolver", "resolver_prior_prs", "difficulty")
+    closed, prs = ar.closures_and_merges(_events(spark, location), ["event_id", "resolver"])
+    return ar.attach_experience(closed, ar.contributor_experience(prs)).select("event_id", "resolver", "resolver_prior_prs", "difficulty")
 
 
 def experience_as_of(spark: SparkSession, location: str) -> DataFrame:
     """Merges by the resolver strictly before each closure."""
-    ev = _events(spark, location)
-    return ar.experience_as_of(ar.closed_issues(ev), ar.merged_prs(ev))
+    return ar.experience_as_of(*ar.closures_and_merges(_events(spark, location), ["event_id", "resolver", "closed_at"]))
 
 
 def sample_rows(spark: SparkSession, location: str, n: int = 20, seed: int = 42) -> DataFrame:

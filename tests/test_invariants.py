@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from issuelab.ml.model import assemble, sparse_vector
+from issuelab.operators import archive
 from issuelab.operators import recommend as rec
 from issuelab.operators.ranking import rank_within
 from issuelab.plans.common import Tables
@@ -71,3 +74,23 @@ def test_cleaning_report_counts_every_label(spark, sf001):
     assert sum(r["rows_after"] for r in got.values()) == corpus.clean_corpus(spark, sf001).count()
     assert {k for k, r in got.items() if r["rows_after"]} <= {"beginner", "intermediate", "advanced"} <= set(got)
     assert all(r["rows_after"] <= r["rows_before"] for r in got.values())
+
+
+def test_payloads_are_parsed_once(spark, sf0001):
+    for job in (archive.closed_issues, archive.merged_prs, archive.days_open):
+        plan = job(Tables(spark, sf0001).archive_events)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("from_json(") == 1
+
+
+def test_one_scan_finds_the_same_closures_and_merges(spark, sf001):
+    events = Tables(spark, sf001).archive_events
+    closed, prs = archive.closures_and_merges(events)
+    assert_same_rows(closed.toPandas(), archive.closed_issues(events).toPandas())
+    assert_same_rows(prs.toPandas(), archive.merged_prs(events).drop("repo_full_name").toPandas())
+
+
+def test_sparse_vectors_keep_every_weight_in_index_order(spark):
+    rows = spark.createDataFrame([(1, 7, 0.1), (1, 2, 1e-17), (1, 0, 1 / 3), (2, 9, -5.0)], "k int, term_index int, weight double")
+    got = {r["k"]: r["features"] for r in assemble(rows, "k", 10).collect()}
+    assert got == {1: SparseVector(10, {0: 1 / 3, 2: 1e-17, 7: 0.1}), 2: SparseVector(10, {9: -5.0})}
+    assert spark.range(1).select(sparse_vector(4).alias("v")).first()["v"] == SparseVector(4, {})
