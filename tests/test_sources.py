@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 import tempfile
@@ -9,6 +10,8 @@ import tempfile
 from pyspark.sql import functions as F
 
 from issuelab import schemas
+from issuelab.operators.corpus import collect_corpus
+from issuelab.sources import pages
 from issuelab.sources import tables as io
 from tests.conftest import assert_same_rows
 
@@ -65,3 +68,23 @@ def test_seed_if_empty(spark):
     rows = spark.createDataFrame([(1, "n", "d", "t", None, None)], schemas.BADGES)
     assert io.seed_if_empty(empty, rows).count() == 1
     assert io.seed_if_empty(rows, empty).count() == 1
+
+
+def test_landed_pages_keep_their_origin_and_bad_ones_are_set_aside(spark, tmp_path):
+    at = dt.datetime(2024, 5, 1, 12, 0, 0, 123456)
+    # Made-up pages: two readable ones, a cut-off one and an error message.
+    usable = json.dumps({"number": 2, "title": "Add a test", "body": "x" * 100, "html_url": "https://forge.example.test/o/r/2",
+                         "created_at": "2023-02-03T04:05:06Z", "labels": [{"name": "easy"}]})
+    rows = [("search", "easy", "2024-01-01..2024-06-30", 1, at, '{"items": [{"number": 1, "title": "a\\u0000b"}, ' + usable + "]}"),
+            ("repo", "o/r", None, 3, at, '[{"number": 7, "pull_request": {}, "labels": [{"name": null}]}]'),
+            ("repo", "o/r", None, 4, at, '[{"number": 8'), ("search", "easy", None, 2, at, '{"message": "limit"}')]
+    pages.write_pages(spark.createDataFrame(rows, pages.LANDED_PAGE), str(tmp_path / "pages"))
+    landed = pages.read_pages(spark, str(tmp_path / "pages"))
+    assert {(r["page"], r["reject_reason"]) for r in landed.collect()} == {
+        (1, None), (3, None), (4, "invalid_json"), (2, "no_issues")}
+    got = {r["number"]: r for r in pages.issue_rows(landed).collect()}
+    assert set(got) == {1, 2, 7} and len({r["fetch_id"] for r in got.values()}) == 3
+    assert (got[1]["title"], got[2]["position"], got[2]["query"], got[1]["fetched_at"]) == ("a\0b", 1, "easy", at)
+    assert got[7]["pull_request"] is not None and got[7]["labels"][0]["name"] is None
+    grown = collect_corpus(pages.issue_rows(landed), spark.createDataFrame([], schemas.TAGGED_CORPUS)).collect()
+    assert [(r["issue_number"], r["difficulty_label"], r["source"]) for r in grown] == [(2, "beginner", "tags")]
