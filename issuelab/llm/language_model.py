@@ -3,7 +3,8 @@
 The model predicts a token's class from the classes of the two tokens before
 it, and the token within its class by its count in the corpus.  Frequent words
 are classes of their own; other words are classed by their last two letters.
-The counts cover all training texts.  Two class vectors, scaled and added, are
+Counts and vectors cover all training texts: the vectors learn from how often
+each class follows each pair of classes.  Two class vectors, scaled and added, are
 multiplied with all output vectors; with few classes these products are made
 once for all contexts, normalised, and looked up for each token.
 """
@@ -30,8 +31,6 @@ ENDING_CLASSES = 128
 CLASSES = WORD_CLASSES + ENDING_CLASSES
 #: So many of the most frequent tokens are sent to the tasks with their counts; the counts of others are joined.
 FREQUENT = 50_000
-#: The vectors learn from at most so many texts, chosen by a hash of their id.
-SAMPLE = 2_000
 SIZE = 24
 
 
@@ -110,33 +109,32 @@ class LogBilinear:
     def _parts(self) -> list[np.ndarray]:
         return [self.context, self.output, self.scale, self.bias]
 
-    def train(self, before: np.ndarray, token: np.ndarray, steps: int = 2_000, batch: int = 2_048, noise: int = 64,
+    def train(self, near: np.ndarray, far: np.ndarray, counts: np.ndarray, passes: int = 40, parts: int = 48, noise: int = 64,
               rate: float = 0.1) -> None:
-        """Learn to tell each token from ``noise`` tokens drawn by their share (noise-contrastive estimation)."""
-        n, log_noise = len(self.noise), np.log(noise * self.noise)
-        hot, each = np.zeros((3, batch, n), np.float32), np.arange(batch)
-        for _ in range(steps if len(token) else 0):
-            pick = self.random.integers(0, len(token), batch)
-            near, far, right = before[0][pick], before[1][pick], token[pick]
-            wrong = self.random.choice(n, noise, p=self.noise)
-            a, b = self.context[near], self.context[far]
+        """Learn to tell the classes after each context from noise drawn by their share (noise-contrastive estimation).
+
+        ``counts`` has a row for each pair of ``near`` and ``far``.  Each pass
+        uses all of them, and all noise classes at the weight of ``noise`` draws
+        a token.  Contexts are dealt by size, so that each part is like the whole.
+        """
+        weight = counts.sum(1)
+        order = np.argsort(-weight, kind="stable")
+        share, log_noise = noise * self.noise.astype(np.float32), np.log(noise * self.noise).astype(np.float32)
+        one = np.eye(len(self.noise), dtype=np.float32)
+        size = weight.sum() / parts
+        for step in range(passes * parts if len(order) else 0):
+            pick = order[step % parts::parts]
+            hot, seen_here = (one[near[pick]], one[far[pick]]), counts[pick]
+            a, b = self.context[near[pick]], self.context[far[pick]]
             guess = a * self.scale[0] + b * self.scale[1]
-            yes = (1 / (1 + np.exp(log_noise[right] - self.bias[right] - (guess * self.output[right]).sum(1))) - 1).astype(np.float32)
-            no = (1 / (1 + np.exp(log_noise[wrong] - self.bias[wrong] - guess @ self.output[wrong].T))).astype(np.float32)
-            of_guess = yes[:, None] * self.output[right] + no @ self.output[wrong]
-            for i, classes in enumerate((near, far, right)):
-                hot[i, each, classes] = 1
-            output = hot[2].T @ (yes[:, None] * guess)
-            np.add.at(output, wrong, no.T @ guess)
-            slopes = [hot[0].T @ (of_guess * self.scale[0]) + hot[1].T @ (of_guess * self.scale[1]), output,
-                      np.stack([(of_guess * a).sum(0), (of_guess * b).sum(0)]),
-                      np.bincount(right, yes, n) + np.bincount(wrong, no.sum(0), n)]
+            real = 1 / (1 + np.exp(log_noise - self.bias - guess @ self.output.T))
+            slope = ((seen_here + weight[pick, None] * share) * real - seen_here) / size
+            of_guess = slope @ self.output
+            slopes = [hot[0].T @ (of_guess * self.scale[0]) + hot[1].T @ (of_guess * self.scale[1]), slope.T @ guess,
+                      np.stack([(of_guess * a).sum(0), (of_guess * b).sum(0)]), slope.sum(0)]
             for part, slope, seen in zip(self._parts(), slopes, self.seen, strict=True):
-                slope = (slope / batch).astype(np.float32)
                 seen += slope ** 2
                 part -= rate * slope / np.sqrt(seen)
-            for i, classes in enumerate((near, far, right)):
-                hot[i, each, classes] = 0
 
     def table(self) -> np.ndarray:
         """Log10 probability of each class after each pair of classes, ``[near, far, class]``."""
@@ -155,30 +153,34 @@ def _contexts(row: np.ndarray, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return near, far
 
 
-def fit(docs: DataFrame, corpus: Corpus, sample: int = SAMPLE) -> LogBilinear:
-    """Train the class vectors on ``sample`` texts of ``docs``."""
-    singles = corpus.singles
-
+def count_classes(texts: DataFrame, singles: dict[str, int]) -> DataFrame:
+    """``triple, n``: how often each class follows each pair of classes in all of ``text``; at most ``CLASSES ** 3`` rows."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", 16 << 20, 1 << 20):
                 row, code, words = _tokens(part.column("text"))
                 kind = _classes(words, singles)[code]
                 near, far = _contexts(row, kind)
-                yield pa.RecordBatch.from_arrays([pa.array(x.astype(np.int16)) for x in (near, far, kind)], ["near", "far", "kind"])
-
-    ids = docs.select(F.col("doc_id").alias("_id")).where("_id is not null").orderBy(F.xxhash64("_id"), "_id").limit(sample)
-    texts = docs.join(F.broadcast(ids), F.col("doc_id") == F.col("_id"), "left_semi").select("text")
-    rows = texts.mapInArrow(run, "near smallint, far smallint, kind smallint").toArrow()
-    near, far, kind = (rows.column(c).to_numpy().astype(np.int64) for c in ("near", "far", "kind"))
-    order = np.lexsort((kind, far, near))
-    shares = np.bincount(kind, minlength=CLASSES) + 0.5
+                triple, n = np.unique(((near * CLASSES + far) * CLASSES + kind).astype(np.int32), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(triple), pa.array(n, pa.int64())], ["triple", "n"])
+
+    return texts.select("text").mapInArrow(run, "triple int, n bigint").groupBy("triple").agg(F.sum("n").alias("n"))
+
+
+def fit(docs: DataFrame, corpus: Corpus) -> LogBilinear:
+    """Train the class vectors on all texts of ``docs``."""
+    rows = count_classes(docs, corpus.singles).select("triple", F.col("n").cast("float").alias("n")).toArrow()
+    triple, n = (rows.column(c).to_numpy() for c in ("triple", "n"))
+    pairs, row = np.unique(triple // CLASSES, return_inverse=True)
+    counts = np.zeros((len(pairs), CLASSES), np.float32)
+    counts[row, triple % CLASSES] = n
+    shares = counts.sum(0, dtype=float) + 0.5
     model = LogBilinear(shares / shares.sum())
-    model.train((near[order], far[order]), kind[order])
+    model.train(pairs // CLASSES, pairs % CLASSES, counts)
     return model
 
 
-def score_texts(docs: DataFrame, training: DataFrame, sample: int = SAMPLE) -> DataFrame:
+def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     """Score every row of ``docs`` (``doc_id, text``) by a model of the texts in ``training``.
 
     Returns ``doc_id, n_tokens, n_known, train_tokens, base_score, score``;
@@ -188,7 +190,7 @@ def score_texts(docs: DataFrame, training: DataFrame, sample: int = SAMPLE) -> D
     """
     counts = materialize(count_tokens(training))
     corpus = summarise(counts)
-    model = fit(training, corpus, sample)
+    model = fit(training, corpus)
     parts = docs.sparkSession.sparkContext.broadcast((corpus, model))
     base = float(corpus.tokens + corpus.distinct + 1)
 

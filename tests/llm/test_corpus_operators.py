@@ -210,6 +210,17 @@ def test_language_model_counts_and_beats_word_frequencies(spark):
     assert language_model.score_texts(docs.limit(0), docs.limit(0)).count() == 0
 
 
+def test_language_model_learns_from_every_text(spark):
+    texts = [_words(1 + i % 9, i, 60) for i in range(2600)]
+    docs = _docs(spark, texts).withColumn("doc_id", F.expr("nullif(doc_id % 1300, 0)"))
+    corpus = language_model.summarise(language_model.count_tokens(docs))
+    seen = Counter(w for t in texts for w in [*t.split(), " "])
+    want = np.full(language_model.CLASSES, 0.5)
+    for word, place in corpus.singles.items():
+        want[place] += seen[word]
+    assert np.allclose(language_model.fit(docs, corpus).noise, want / want.sum(), rtol=1e-9)
+
+
 def test_rows_without_id_stay(spark):
     docs = spark.createDataFrame([(None, "same words in both of these", "s", 1), (None, "same words in both of these", "s", 1),
                                   (5, "same words in both of these", None, 1)], DOCS)
