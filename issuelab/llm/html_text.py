@@ -34,27 +34,44 @@ SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 #: What an element says about the text in it: above 0 for content.
 ELEMENTS = {"article": 4.0, "main": 3.0, "nav": -8.0, "footer": -8.0, "aside": -8.0, "form": -8.0, "menu": -8.0, "dialog": -8.0,
             "button": -8.0, "select": -8.0, "textarea": -8.0, "header": -8.0}
+#: Whole names, with words that only say where it stands or what it holds; "has-sidebar" and "content-sidebar-wrap" are layouts.
 BOILERPLATE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|commentlist|consent|cookies?|disqus|footer|gdpr|masthead|menu|"
-    r"modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo|related|replies|respond|share|sharing|sidebar|"
-    r"signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+    r"(?:^|\s)(?:(?:article|blog|bottom|entry|footer|global|header|left|main|mobile|page|post|primary|right|secondary|"
+    r"site|top|user|wp)"
+    r"[_-]+)*(?:ads?|advert\w*|banner|breadcrumbs?|comments?|commentlist|consent|cookies?|disqus|footer|gdpr|masthead|"
+    r"menu|modal|nav|"
+    r"navbar|navigation|newsletter|notices?|pagination|popup|promo|related|replies|respond|share|sharing|sidebar|signup|social|"
+    r"sponsor\w*|subscribe|toolbar|widgets?)(?:[_-]+(?:\d+|ads?|area|articles|banner|bar|block|body|box|buttons?|"
+    r"comments?|consent|"
+    r"container|content|footer|form|icons?|inner|info|items?|law|links?|list|media|menu|message|nav|navigation|notices?|"
+    r"overlay|popup|"
+    r"posts|reply|section|share|sharing|sidebar|signup|slot|social|stories|text|thread|title|unit|widgets?|wrap|"
+    r"wrapper))*(?=$|\s)", re.I)
+#: Around these articles are comments, teasers or advertisements; in other boilerplate an article is the page's own.
+OTHERS = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|comments?|commentlist|disqus|footer|nav|navigation|promo|"
+                    r"related|replies|respond|"
+                    r"sidebar|sponsor\w*)(?:$|[\s_-])", re.I)
 CONTENT = re.compile(r"(?:^|[\s_-])(?:article|content|entry|main|post|story)(?:$|[\s_-])", re.I)
 TIE = 1.5
 
 
 class _Element:
-    __slots__ = ("depth", "good", "bad", "tag", "up")
+    __slots__ = ("depth", "good", "bad", "others", "tag", "up")
 
     def __init__(self, tag: str, up: _Element | None, attributes: str = ""):
         self.tag, self.up, self.depth = tag, up, up.depth + 1 if up else 0
-        self.good, self.bad = (up.good, up.bad) if up else (0.0, 0.0)
+        self.good, self.bad, self.others = (up.good, up.bad, up.others) if up else (0.0, 0.0, False)
+        if tag in ("article", "main") and not self.others:
+            self.bad = 0.0
         value = ELEMENTS.get(tag, 0.0)
         if tag == "header" and self.good >= ELEMENTS["article"]:
             value = 0.0  # an article's own header holds its headline
-        for named in _NAMED.finditer(attributes):
+        self.others |= tag in ("nav", "footer", "aside")
+        for named in _NAMED.finditer(attributes) if tag not in ("html", "body") else ():
             name = named[1] or named[2] or named[3] or ""
-            if BOILERPLATE.search(name):
+            if marked := BOILERPLATE.search(name):
                 value = min(value, -8.0)
+                self.others |= bool(OTHERS.search(marked[0]))
             elif CONTENT.search(name) and value >= 0:
                 value = max(value, 2.0)
         self.good, self.bad = max(self.good, value), min(self.bad, value)

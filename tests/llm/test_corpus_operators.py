@@ -174,6 +174,18 @@ def test_main_text():
     assert [html_text.main_text(p) for p in (None, "", "<", "<p", "<!-- open", "<script>x")] == ["", "", "<", "<p", "", ""]
 
 
+@pytest.mark.parametrize("page", [
+    '<body class="single has-sidebar"><article><p>{}</p></article></body>',
+    '<html class="no-sidebar"><body id="page" class="no-sidebar"><p>{}</p></body></html>',
+    '<body><div class="content-sidebar-wrap"><p>{}</p></div><div class="site-footer"><p>Imprint</p></div></body>',
+    '<body><div class="widget"><main><p>{}</p></main><p>Log in</p></div></body>',
+    '<body><form><article><p>{}</p></article></form><div class="comment-list"><article><p>Nice post!</p></article></div></body>',
+])
+def test_layout_names_do_not_hide_the_article(page):
+    """Pages made up for this test."""
+    assert html_text.main_text(page.format("The story of the day.")) == "The story of the day."
+
+
 def test_minimum_cut_equals_all_labellings():
     draw = random.Random(5)
     for _ in range(60):
