@@ -186,6 +186,18 @@ def test_layout_names_do_not_hide_the_article(page):
     assert html_text.main_text(page.format("The story of the day.")) == "The story of the day."
 
 
+@pytest.mark.parametrize("page", [
+    "<html><head><title>T</title><meta charset=utf-8><body><p>{}</p></body></html>",
+    "<head><title>T</title><style>p {{}}</style><p>{}",
+    "<head><title>T<body><p>{}</p>",
+    '<body><svg viewBox="0 0 1 1" /><p>{}</p><svg><title>Icon</title><text>no</text></svg></body>',
+    "<body><svg/><p>{}</p></body>",
+])
+def test_text_after_elements_without_end_tag_stays(page):
+    """Pages made up for this test."""
+    assert html_text.main_text(page.format("The story of the day.")) == "The story of the day."
+
+
 def test_minimum_cut_equals_all_labellings():
     draw = random.Random(5)
     for _ in range(60):
