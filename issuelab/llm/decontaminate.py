@@ -23,7 +23,7 @@ from issuelab.session import materialize
 WINDOW = 8
 #: A passage is found when so many of its windows are, or all that a shorter one has.
 LEAST_WINDOWS = 6
-#: Words of a window that must not be placeholders.
+#: A window with fewer words besides its placeholders tells too little and is compared word for word.
 LEAST_WORDS = 5
 
 UNITS = frozenset("mm cm m km inch inches foot feet mile miles mg g kg ounce ounces pound pounds ml l litre litres liter "
@@ -34,7 +34,7 @@ NUMBER_WORDS = frozenset("zero one two three four five six seven eight nine ten
 
 _EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 _WORD, _NUMBER, _UNIT, _NAME = range(4)
-WINDOWS = "id bigint, at bigint, template bigint, slots array<bigint>"
+WINDOWS = "id bigint, at bigint, template bigint, slots array<bigint>, words int"
 
 
 def _kinds(words: list[str]) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
@@ -47,10 +47,13 @@ def _kinds(words: list[str]) -> tuple[list[str], np.ndarray, np.ndarray, np.ndar
     return low, kind, name, ends
 
 
-def template_windows(ids: pa.Array, texts: pa.Array, size: int = WINDOW, known: np.ndarray | None = None) -> pa.RecordBatch:
-    """``id, at, template, slots`` of every window; with ``known``, sorted hashes, only windows among them.
+def template_windows(ids: pa.Array, texts: pa.Array, size: int = WINDOW, known: np.ndarray | None = None,
+                     shorter: tuple[int, ...] = ()) -> pa.RecordBatch:
+    """``id, at, template, slots, words`` of every window; with ``known``, sorted hashes, only windows among them.
 
-    A text of fewer than ``size`` words is one window.
+    A text of fewer than ``size`` words is one window.  Longer texts also have
+    windows of the ``shorter`` sizes.  ``slots`` is null for windows that are
+    compared word for word.
     """
     row, code, words = split(texts)
     low, kind, name, ends = _kinds(words)
@@ -67,29 +70,39 @@ def template_windows(ids: pa.Array, texts: pa.Array, size: int = WINDOW, known:
     last = np.minimum(np.maximum(count - size + 1, 1), count)
     text = np.repeat(np.arange(len(texts)), last)
     at = np.arange(len(text)) - np.repeat(np.cumsum(last) - last, last)
-    begin, length = start[text] + at, np.minimum(count, size)[text]
-    template, plain = np.zeros(len(text), np.uint64), np.zeros(len(text), np.int64)
+    length = np.minimum(count, size)[text]
+    for n in shorter:
+        more = np.where(count > n, count - n + 1, 0)
+        text = np.concatenate([text, np.repeat(np.arange(len(texts)), more)])
+        at = np.concatenate([at, np.arange(more.sum()) - np.repeat(np.cumsum(more) - more, more)])
+        length = np.concatenate([length, np.full(more.sum(), n)])
+    begin = start[text] + at
+    plain = np.concatenate([[0], np.cumsum(kinds == _WORD)])
+    plain = plain[begin + length] - plain[begin]
+    exact = plain < LEAST_WORDS
+    symbols, template = np.concatenate([seen, value]), exact.astype(np.uint64)
     for i in range(size):
-        inside = i < length
-        spot = begin[inside] + i
-        template[inside] = mix(template[inside] + seen[spot] + np.uint64(0x9E3779B97F4A7C15))
-        plain[inside] += kinds[spot] == _WORD
+        inside = slice(None) if not len(length) or i < length.min() else i < length
+        spot = begin[inside] + i + exact[inside] * len(seen)
+        template[inside] = mix(template[inside] + symbols[spot] + np.uint64(0x9E3779B97F4A7C15))
     template = template.view(np.int64)
-    keep = plain >= np.minimum(LEAST_WORDS, length)
+    keep = np.ones(len(text), bool)
     if known is not None:
         spot = np.minimum(np.searchsorted(known, template), max(len(known) - 1, 0))
         keep &= known[spot] == template if len(known) else False
-    text, at, begin, length, template = text[keep], at[keep], begin[keep], length[keep], template[keep]
-    slots = [value[b:b + n][kinds[b:b + n] != _WORD].view(np.int64).tolist() for b, n in zip(begin, length, strict=True)]
+    text, at, begin, length, template, exact = (x[keep] for x in (text, at, begin, length, template, exact))
+    slots = [None if e else value[b:b + n][kinds[b:b + n] != _WORD].view(np.int64).tolist()
+             for b, n, e in zip(begin, length, exact, strict=True)]
     return pa.RecordBatch.from_arrays([ids.take(pa.array(text)), pa.array(at, pa.int64()), pa.array(template),
-                                       pa.array(slots, pa.list_(pa.int64()))], ["id", "at", "template", "slots"])
+                                       pa.array(slots, pa.list_(pa.int64())), pa.array(length, pa.int32())],
+                                      ["id", "at", "template", "slots", "words"])
 
 
-def _windows(rows: DataFrame, id_col: str, size: int, known: np.ndarray | None = None) -> DataFrame:
+def _windows(rows: DataFrame, id_col: str, size: int, known: np.ndarray | None = None, shorter: tuple[int, ...] = ()) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                yield template_windows(part.column("id"), part.column("text"), size, known)
+                yield template_windows(part.column("id"), part.column("text"), size, known, shorter)
 
     return rows.select(F.col(id_col).cast("long").alias("id"), "text").mapInArrow(run, WINDOWS)
 
@@ -98,14 +111,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW) -> Dat
     """``doc_id, item_ids, n_windows`` for each document that holds a benchmark passage; clean ones have no row.
 
     Rows without an id cannot be named and are passed over; null and empty
-    texts hold nothing.  While the benchmark has at most a million windows, its
+    texts hold nothing.  An item of fewer than ``LEAST_WORDS`` words is found as a
+    whole text only.  While the benchmark has at most a million windows, its
     hashes go to the tasks, which then shuffle matching windows only; a larger
     one is joined with all windows.
     """
     passages = _windows(benchmark, "item_id", size).where("id is not null").distinct()
     hashes = passages.select("template").distinct().limit(BROADCAST_ROWS + 1).toArrow().column("template").to_numpy()
     known = np.sort(hashes) if len(hashes) <= BROADCAST_ROWS else None
-    found = _windows(docs, "doc_id", size, known).where("id is not null")
+    short = passages.where(F.col("words").between(LEAST_WORDS, size - 1)).select("words").distinct().collect()
+    found = _windows(docs, "doc_id", size, known, tuple(sorted(r["words"] for r in short))).where("id is not null").drop("words")
     passage = broadcast_if_small(passages.select(F.col("id").alias("item_id"), F.col("at").alias("item_at"), "template",
                                                  F.col("slots").alias("item_slots")))
     hits = materialize(found.join(passage, "template").withColumn("copy", F.col("at") - F.col("item_at")))
@@ -114,9 +129,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW) -> Dat
     pairs = hits.select(*copy, F.explode_outer(F.arrays_zip("item_slots", "slots")).alias("pair"))
     honest = (pairs.groupBy(*copy, "pair.item_slots").agg((F.min("pair.slots").eqNullSafe(F.max("pair.slots"))).alias("one"))
               .groupBy(*copy).agg(F.min("one").alias("consistent")).where("consistent"))
-    sizes = passages.groupBy(F.col("id").alias("item_id")).agg(F.countDistinct("at").alias("_all"))
+    loose = F.when(F.col("item_slots").isNotNull(), F.col("item_at"))
+    sizes = passages.groupBy(F.col("id").alias("item_id")).agg(
+        F.countDistinct("at").alias("_all"), F.countDistinct(F.when(F.col("slots").isNotNull(), F.col("at"))).alias("_all_loose"))
     covered = (hits.join(honest.select(*copy), copy, "left_semi").groupBy("id", "item_id")
-               .agg(F.countDistinct("item_at").alias("n_windows")))
-    return (covered.join(broadcast_if_small(sizes), "item_id").where(F.col("n_windows") >= F.least(F.lit(LEAST_WINDOWS), "_all"))
+               .agg(F.countDistinct("item_at").alias("n_windows"), F.countDistinct(loose).alias("_loose")))
+    whole = F.col("n_windows") >= F.least(F.lit(LEAST_WINDOWS), "_all")
+    changed = (F.col("_loose") > 0) & (F.col("_loose") >= F.least(F.lit(LEAST_WINDOWS), "_all_loose"))
+    return (covered.join(broadcast_if_small(sizes), "item_id").where(whole | changed)
             .groupBy(F.col("id").alias("doc_id"))
             .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.sum("n_windows").alias("n_windows")))

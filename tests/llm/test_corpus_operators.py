@@ -163,6 +163,19 @@ def test_leaks_are_found_when_numbers_and_names_change(spark):
     assert decontaminate.find_leaks(_docs(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def _leaks(spark, items, texts):
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    return {r["doc_id"]: r["item_ids"] for r in decontaminate.find_leaks(_docs(spark, texts, 0), benchmark).collect()}
+
+
+def test_leaks_dense_in_numbers_and_names_are_found(spark):
+    """Questions made up for this test."""
+    items = ["What is 7 times 8", "How much is 3 kg 500 g plus 2 kg 750 g", "The Old Man Of The Grey Sea And His Boat"]
+    texts = [f"{_words(20, i)} {item} {_words(20, i + 9)}" for i, item in enumerate(items)]
+    texts += ["so what is 7 times 9 then", "How much is 3 kg 400 g plus 2 kg 750 g", *items]
+    assert _leaks(spark, items, texts) == {0: [0], 1: [1], 2: [2], 5: [0], 6: [1], 7: [2]}
+
+
 def test_main_text():
     """Pages made up for this test."""
     page = """<html><head><title>T</title></head><body><div id="cookie-notice"><p>We use cookies.</p></div><nav><ul><li>
