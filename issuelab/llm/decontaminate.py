@@ -77,22 +77,26 @@ def template_windows(ids: pa.Array, texts: pa.Array, size: int = WINDOW, known:
         at = np.concatenate([at, np.arange(more.sum()) - np.repeat(np.cumsum(more) - more, more)])
         length = np.concatenate([length, np.full(more.sum(), n)])
     begin = start[text] + at
+    # What stands before a passage must not tell whether its first word is a name: such windows are read both ways.
+    twice = np.flatnonzero(kinds[begin] == _NAME)
+    opens = np.arange(len(text) + len(twice)) >= len(text)
+    text, at, begin, length = (np.concatenate([x, x[twice]]) for x in (text, at, begin, length))
     plain = np.concatenate([[0], np.cumsum(kinds == _WORD)])
-    plain = plain[begin + length] - plain[begin]
+    plain = plain[begin + length] - plain[begin] + opens
     exact = plain < LEAST_WORDS
     symbols, template = np.concatenate([seen, value]), exact.astype(np.uint64)
     for i in range(size):
         inside = slice(None) if not len(length) or i < length.min() else i < length
-        spot = begin[inside] + i + exact[inside] * len(seen)
+        spot = begin[inside] + i + (exact | opens if i == 0 else exact)[inside] * len(seen)
         template[inside] = mix(template[inside] + symbols[spot] + np.uint64(0x9E3779B97F4A7C15))
     template = template.view(np.int64)
-    keep = np.ones(len(text), bool)
+    keep = ~(opens & exact)
     if known is not None:
         spot = np.minimum(np.searchsorted(known, template), max(len(known) - 1, 0))
         keep &= known[spot] == template if len(known) else False
-    text, at, begin, length, template, exact = (x[keep] for x in (text, at, begin, length, template, exact))
-    slots = [None if e else value[b:b + n][kinds[b:b + n] != _WORD].view(np.int64).tolist()
-             for b, n, e in zip(begin, length, exact, strict=True)]
+    text, at, begin, length, template, exact, opens = (x[keep] for x in (text, at, begin, length, template, exact, opens))
+    slots = [None if e else value[b:c][kinds[b:c] != _WORD].view(np.int64).tolist()
+             for b, c, e in zip(begin + opens, begin + length, exact, strict=True)]
     return pa.RecordBatch.from_arrays([ids.take(pa.array(text)), pa.array(at, pa.int64()), pa.array(template),
                                        pa.array(slots, pa.list_(pa.int64())), pa.array(length, pa.int32())],
                                       ["id", "at", "template", "slots", "words"])

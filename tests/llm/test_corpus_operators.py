@@ -176,6 +176,12 @@ def test_leaks_dense_in_numbers_and_names_are_found(spark):
     assert _leaks(spark, items, texts) == {0: [0], 1: [1], 2: [2], 5: [0], 6: [1], 7: [2]}
 
 
+def test_leaks_are_found_whatever_stands_before(spark):
+    """A question made up for this test."""
+    item = "Which river flows through the old town and into the sea?"
+    assert _leaks(spark, [item], [f"Question 4\n{item}", f"End. {item}", f"the {item}"]) == {0: [0], 1: [0], 2: [0]}
+
+
 def test_main_text():
     """Pages made up for this test."""
     page = """<html><head><title>T</title></head><body><div id="cookie-notice"><p>We use cookies.</p></div><nav><ul><li>
