@@ -4,6 +4,7 @@ Texts become templates: words in lower case, with a typed placeholder for each
 number, unit and name.  Windows of a template are joined by hash with those of
 the benchmark.  The values behind the placeholders must then correspond: in
 one copy of a passage, each value of the benchmark stands for one value only.
+Where they do not, two whole windows side by side must match word for word.
 """
 
 from __future__ import annotations
@@ -132,13 +133,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW) -> Dat
     copy = ["id", "item_id", "copy"]
     pairs = hits.select(*copy, F.explode_outer(F.arrays_zip("item_slots", "slots")).alias("pair"))
     honest = (pairs.groupBy(*copy, "pair.item_slots").agg((F.min("pair.slots").eqNullSafe(F.max("pair.slots"))).alias("one"))
-              .groupBy(*copy).agg(F.min("one").alias("consistent")).where("consistent"))
+              .groupBy(*copy).agg(F.min("one").alias("consistent")))
     loose = F.when(F.col("item_slots").isNotNull(), F.col("item_at"))
     sizes = passages.groupBy(F.col("id").alias("item_id")).agg(
         F.countDistinct("at").alias("_all"), F.countDistinct(F.when(F.col("slots").isNotNull(), F.col("at"))).alias("_all_loose"))
-    covered = (hits.join(honest.select(*copy), copy, "left_semi").groupBy("id", "item_id")
-               .agg(F.countDistinct("item_at").alias("n_windows"), F.countDistinct(loose).alias("_loose")))
-    whole = F.col("n_windows") >= F.least(F.lit(LEAST_WINDOWS), "_all")
+    same = F.col("slots").eqNullSafe(F.col("item_slots"))
+    covered = (hits.join(honest, copy).where(F.col("consistent") | same).groupBy("id", "item_id")
+               .agg(F.countDistinct(F.when(F.col("consistent"), F.col("item_at"))).alias("_honest"),
+                    F.countDistinct(F.when(F.col("consistent"), loose)).alias("_loose"),
+                    F.countDistinct(F.when(same, F.col("item_at"))).alias("_same"), F.countDistinct("item_at").alias("n_windows")))
+    whole = (F.col("_honest") >= F.least(F.lit(LEAST_WINDOWS), "_all")) | (F.col("_same") > size)
     changed = (F.col("_loose") > 0) & (F.col("_loose") >= F.least(F.lit(LEAST_WINDOWS), "_all_loose"))
     return (covered.join(broadcast_if_small(sizes), "item_id").where(whole | changed)
             .groupBy(F.col("id").alias("doc_id"))

@@ -182,6 +182,12 @@ def test_leaks_are_found_whatever_stands_before(spark):
     assert _leaks(spark, [item], [f"Question 4\n{item}", f"End. {item}", f"the {item}"]) == {0: [0], 1: [0], 2: [0]}
 
 
+def test_leaks_quoted_with_one_conflicting_number_are_found(spark):
+    """A passage made up for this test."""
+    item = f"{_words(8, 1)} 12 {_words(30, 2)} 12 {_words(10, 3)}"
+    assert _leaks(spark, [item], [item.replace("12", "15", 1), item.replace("12", "15")]) == {0: [0], 1: [0]}
+
+
 def test_main_text():
     """Pages made up for this test."""
     page = """<html><head><title>T</title></head><body><div id="cookie-notice"><p>We use cookies.</p></div><nav><ul><li>
