@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from issuelab.llm import (decontaminate, exact_dedup, html_text, language_model, mixing, near_dedup, sharding, token_counts,
-                          toxicity, url_filter)
-from issuelab.session import materialize
+from issuelab.llm import (decontaminate, exact_dedup, filter_audit, html_text, language_model, mixing, near_dedup, sharding,
+                          token_counts, token_files, toxicity, url_filter, whitening)
+from issuelab.session import checkpoint_dir, materialize
 
 
 def _table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -81,3 +83,20 @@ def document_shards(spark: SparkSession, location: str) -> DataFrame:
     dealt = sharding.assign_shards(rows, sharding.plan_shards(docs), [F.col("size"), F.col("text_crc32")])
     return dealt.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def token_checksums(spark: SparkSession, location: str) -> DataFrame:
+    """Write all documents as token files and report, from those files, where each starts, its length and checksum."""
+    folder = f"{checkpoint_dir(spark)}/tokens-{uuid.uuid4().hex}"
+    token_files.write_tokens(_table(spark, location, "documents"), folder)
+    return token_files.read_tokens(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def filter_effects(spark: SparkSession, location: str) -> DataFrame:
+    """What five text filters remove in each order that they can run in, by language and label."""
+    return filter_audit.audit_filters(_table(spark, location, "documents"), _table(spark, location, "labels"))
+
+
+def whitened_embeddings(spark: SparkSession, location: str) -> DataFrame:
+    """Every embedding on the eight strongest principal components, each with a variance of one."""
+    return whitening.whiten(_table(spark, location, "embeddings"))

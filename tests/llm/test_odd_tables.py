@@ -21,14 +21,19 @@ ODD = [(1, None, None, None, None), (2, "", "en", "a", 0), (3, " \n\t ", "en", "
        (5, "another text under a used id", "en", "a", 1)]
 WEB = [(1, None, None), (2, "", ""), (3, "no address", "plain text"), (4, "http://", "<p>open <b>tags"), (5, "https://a.net/x?y#z", "</p></div>&#0;&bogus;"),
        (5, "https://a.net/x?y#z", "</p></div>&#0;&bogus;"), (None, "https://example.org/fr/", "<article><p>" + "long text. " * 20_000 + "</p></article>")]
+VECTORS = [(1, None), (2, [1.0, None]), (3, [0.5, 2.0]), (3, [0.5, 2.0]), (None, [1.0, 1.0]), (4, [-3.0, 0.0])]
+#: Jobs whose rows are not those of their table.
+ROWS = {"benchmark_leaks": 0, "filter_effects": 3 * 600, "whitened_embeddings": 4 * 2}
 BY_PAGE = {"url_verdicts", "page_texts"}
 JOBS = ["mixed_sources", "language_scores", "exact_duplicates", "piece_counts", "toxicity_scores", "url_verdicts",
-        "near_duplicate_classes", "page_texts", "benchmark_leaks", "document_shards"]
+        "near_duplicate_classes", "page_texts", "benchmark_leaks", "document_shards", "token_checksums", "filter_effects",
+        "whitened_embeddings"]
 
 
 def _write(spark, folder, documents, pages):
     tables = {"documents": spark.createDataFrame(documents, DOCUMENTS), "pages": spark.createDataFrame(pages, PAGES),
               "benchmark": spark.createDataFrame([(1, None), (None, PROSE), (2, "")] if documents else [], "item_id bigint, text string"),
+              "embeddings": spark.createDataFrame(VECTORS if documents else [], "vec_id bigint, embedding array<float>"),
               "labels": spark.createDataFrame([(5, 1, None), (None, 0, 1)] if documents else [], "doc_id bigint, quality int, toxic int")}
     for name, df in tables.items():
         extra = [F.lit("extra").alias(c) for c in CLASHING if c not in df.columns]
@@ -49,10 +54,7 @@ def empty_tables(spark, tmp_path_factory):
 @pytest.mark.parametrize("name", JOBS)
 def test_odd_rows_keep_their_place(spark, odd_tables, name):
     rows = getattr(jobs, name)(spark, odd_tables).collect()
-    if name == "benchmark_leaks":
-        assert rows == []
-    else:
-        assert len(rows) == len(WEB if name in BY_PAGE else ODD)
+    assert len(rows) == ROWS.get(name, len(WEB if name in BY_PAGE else ODD))
 
 
 @pytest.mark.parametrize("name", JOBS)
