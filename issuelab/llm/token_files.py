@@ -20,6 +20,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +35,10 @@ from issuelab.session import checkpoint_dir
 
 VOCABULARY = "word_bpe_49k.json"
 END = 2
-#: Words whose ids a task remembers; it then forgets them all.
-REMEMBERED = 1_000_000
+#: Words whose ids a worker remembers from task to task, some 150 MB: the first ones it meets, among them the frequent ones.
+REMEMBERED = 600_000
+#: Texts handed to the tokenizer at once; what it returns for each takes far more room than the ids.
+TOGETHER = 5_000
 #: Punctuation after a Latin letter, at a word's end.  A blank before it changes no id, and fewer words differ.
 CLOSING = r"([a-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{FF}])([.,;:!?]+)(\s|$)"
 ID = np.dtype("<u4")
@@ -56,7 +59,8 @@ class WordEncoder:
         self.known: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, self.kind).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [np.array(e.ids, self.kind).tobytes() for i in range(0, len(texts), TOGETHER)
+                for e in self.tokenizer.encode_batch_fast(texts[i:i + TOGETHER], add_special_tokens=False)]
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text as the bytes of ``kind``; a null text has none."""
@@ -64,11 +68,13 @@ class WordEncoder:
         special = pc.match_substring(texts, "<|").to_numpy(zero_copy_only=False)
         plain = pc.ascii_lower(pc.if_else(pa.array(special), "", texts))
         row, code, words = split(pc.replace_substring_regex(plain, CLOSING, r"\1 \2\3"))
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = [w for w in words if w not in self.known]
-        self.known.update(zip(new, self._ids(new), strict=True))
-        each = np.array([self.known[w] for w in words], object)[code] if words else np.zeros(0, object)
+        ids = [self.known.get(w) for w in words]
+        new = [i for i, known in enumerate(ids) if known is None]
+        for i, found in zip(new, self._ids([words[i] for i in new]), strict=True):
+            ids[i] = found
+        if len(self.known) < REMEMBERED:
+            self.known.update((words[i], ids[i]) for i in new)
+        each = np.array(ids, object)[code] if words else np.zeros(0, object)
         ends = np.cumsum(np.bincount(row, minlength=len(texts)))
         out = [b"".join(each[a:b]) for a, b in zip([0, *ends[:-1]], ends, strict=True)]
         for i in np.flatnonzero(special):
@@ -76,11 +82,16 @@ class WordEncoder:
         return out
 
 
+@lru_cache(maxsize=1)
+def _worker_encoder(vocabulary: str, kind: str) -> WordEncoder:
+    return WordEncoder(Tokenizer.from_str(vocabulary), np.dtype(kind))
+
+
 def _encode(docs: DataFrame, vocabulary: str, kind: np.dtype, end: int) -> DataFrame:
     rules, last = docs.sparkSession.sparkContext.broadcast(vocabulary), np.array(end, kind).tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(Tokenizer.from_str(rules.value), kind)
+        encoder = _worker_encoder(rules.value, kind.str)
         for batch in batches:
             for part in slices(batch, "text"):
                 ids = [i + last for i in encoder.encode(part.column("text"))]
