@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -41,6 +42,8 @@ REMEMBERED = 600_000
 TOGETHER = 5_000
 #: Punctuation after a Latin letter, at a word's end.  A blank before it changes no id, and fewer words differ.
 CLOSING = r"([a-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{FF}])([.,;:!?]+)(\s|$)"
+#: Text encoded at once; a word that it holds often is looked up once.
+TEXT_BYTES = 12 << 20
 ID = np.dtype("<u4")
 #: Bytes of the four numbers that each control byte describes.
 LENGTHS = (np.arange(256)[:, None] >> np.arange(0, 8, 2) & 3) + 1
@@ -59,7 +62,8 @@ class WordEncoder:
         self.known: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, self.kind).tobytes() for i in range(0, len(texts), TOGETHER)
+        code = self.kind.char
+        return [array(code, e.ids).tobytes() for i in range(0, len(texts), TOGETHER)
                 for e in self.tokenizer.encode_batch_fast(texts[i:i + TOGETHER], add_special_tokens=False)]
 
     def encode(self, texts: pa.Array) -> list[bytes]:
@@ -93,7 +97,7 @@ def _encode(docs: DataFrame, vocabulary: str, kind: np.dtype, end: int) -> DataF
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _worker_encoder(rules.value, kind.str)
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", TEXT_BYTES):
                 ids = [i + last for i in encoder.encode(part.column("text"))]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
