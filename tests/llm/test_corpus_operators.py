@@ -6,6 +6,7 @@ import hashlib
 import math
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -223,6 +224,50 @@ def test_text_after_elements_without_end_tag_stays(page):
     assert html_text.main_text(page.format("The story of the day.")) == "The story of the day."
 
 
+STORY = "The story of the day."
+
+
+@pytest.mark.parametrize("page", [
+    f'<form><input type="hidden" name="v"><div><p>{STORY}</p></div><div>Search <input name="q"></div></form>',
+    f'<form><header>Top</header><p>{STORY}</p><div>Search <input name="q"></div></form>',
+    f'<p>{STORY}</p><form><p>Join us</p><input name="q"><button>Go</button></form>',
+    f'<p class="a"">{STORY}</p><div data-x=it\'s class=ad>Buy!</div>',
+    f'<p data-class="ad" title="a > b">{STORY}</p>',
+])
+def test_forms_and_attributes(page):
+    """Pages made up for this test."""
+    assert html_text.main_text(page) == STORY
+
+
+@pytest.mark.parametrize("name", ["reader-comments", "story-comments", "latest_comments", "readerComments", "dropdown-menu", "sub-menu", "side-bar",
+                                  "google-ads", "cookiebar", "topnav"])
+def test_marked_parts_go(name):
+    """Pages made up for this test."""
+    assert html_text.main_text(f'<div><p>{STORY}</p></div><div class="x {name}"><p>Nice one, thanks.</p></div>') == STORY
+
+
+@pytest.mark.parametrize("name", ["has-sidebar", "no-comments", "tag-cookies", "elementor-widget-container", "uploads", "commentary"])
+def test_other_names_say_nothing(name):
+    assert html_text.main_text(f'<div class="{name}"><p>{STORY}</p></div>') == STORY
+
+
+def test_plain_paragraphs_stay_beside_links():
+    page = f'<div><p>{STORY}</p><p><a href="/x">More of this, and then some</a></p><p>{STORY}</p></div>'
+    lines = html_text.main_text(page).split("\n")
+    assert lines[0] == STORY == lines[-1]
+
+
+@pytest.mark.parametrize("part", ["<a ", "<!", "<title ", '<svg "', '<a x="', "<div>", "<div></x>", "<p><a>b</a></p><p>c</p>", "</title "])
+def test_broken_pages_take_time_in_proportion(part):
+    """Each page holds one piece of markup over and over; twice the page may take little more than twice the time."""
+    def seconds(size):
+        page, began = part * (size // len(part)), time.process_time()
+        html_text.main_text(page)
+        return time.process_time() - began
+
+    assert seconds(400_000) < 3 * seconds(200_000) + 0.3
+
+
 def test_minimum_cut_equals_all_labellings():
     draw = random.Random(5)
     for _ in range(60):
