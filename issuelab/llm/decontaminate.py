@@ -1,10 +1,10 @@
 """Find benchmark passages in documents, also where numbers, names or units were changed.
 
 Texts become templates: words in lower case, with a typed placeholder for each
-number, unit and name.  Windows of a template are joined by hash with those of
-the benchmark.  The values behind the placeholders must then correspond: in
-one copy of a passage, each value of the benchmark stands for one value only.
-Where they do not, two whole windows side by side must match word for word.
+number, unit and name.  A document leaks an item if it holds a passage of
+``WINDOW`` words of it, or all of a shorter item.  The passage may match word for
+word, or as a template; then equal values of the item must also be equal in the
+document.  Each passage is judged by itself, so text around it never clears a document.
 """
 
 from __future__ import annotations
@@ -21,10 +21,8 @@ from issuelab.llm.common import BROADCAST_ROWS, broadcast_if_small
 from issuelab.llm.words import hash_words, mix, slices, split
 from issuelab.session import materialize
 
-WINDOW = 8
-#: A passage is found when so many of its windows are, or all that a shorter one has.
-LEAST_WINDOWS = 6
-#: A window with fewer words besides its placeholders tells too little and is compared word for word.
+WINDOW = 13
+#: A passage with fewer words besides its placeholders tells too little and is compared word for word.
 LEAST_WORDS = 5
 
 UNITS = frozenset("mm cm m km inch inches foot feet mile miles mg g kg ounce ounces pound pounds ml l litre litres liter "
@@ -35,7 +33,11 @@ NUMBER_WORDS = frozenset("zero one two three four five six seven eight nine ten
 
 _EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 _WORD, _NUMBER, _UNIT, _NAME = range(4)
-WINDOWS = "id bigint, at bigint, template bigint, slots array<bigint>, words int"
+WINDOWS = "id bigint, at bigint, words int, template bigint, slots array<bigint>"
+#: An odd factor and its inverse in 64-bit arithmetic.
+_STEP = 0x9E3779B97F4A7C15
+_BACK = pow(_STEP, -1, 1 << 64)
+_FILTER = 1 << 22
 
 
 def _kinds(words: list[str]) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
@@ -48,66 +50,107 @@ def _kinds(words: list[str]) -> tuple[list[str], np.ndarray, np.ndarray, np.ndar
     return low, kind, name, ends
 
 
-def template_windows(ids: pa.Array, texts: pa.Array, size: int = WINDOW, known: np.ndarray | None = None,
-                     shorter: tuple[int, ...] = ()) -> pa.RecordBatch:
-    """``id, at, template, slots, words`` of every window; with ``known``, sorted hashes, only windows among them.
+def _powers(factor: int, n: int) -> np.ndarray:
+    out = np.full(n, factor, np.uint64)
+    out[:1] = 1
+    return np.cumprod(out, dtype=np.uint64)
 
-    A text of fewer than ``size`` words is one window.  Longer texts also have
-    windows of the ``shorter`` sizes.  ``slots`` is null for windows that are
-    compared word for word.
+
+class _Sums:
+    """Hashes of all windows of a row of symbols, each the difference of two running sums."""
+
+    def __init__(self, symbols: np.ndarray):
+        self.back = _powers(_BACK, len(symbols) + 1)
+        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(symbols * _powers(_STEP, len(symbols)), dtype=np.uint64)])
+
+    def __call__(self, begin: np.ndarray, length: int) -> np.ndarray:
+        return (self.sums[begin + length] - self.sums[begin]) * self.back[begin]
+
+
+class KnownTemplates:
+    """A set of hashes; most others are turned away by a table of bits."""
+
+    def __init__(self, hashes: np.ndarray):
+        self.hashes, self.there = np.sort(hashes), np.zeros(_FILTER, bool)
+        self.there[hashes & (_FILTER - 1)] = True
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """Positions of the hashes that are in the set."""
+        maybe = np.flatnonzero(self.there[hashes & (_FILTER - 1)])
+        spot = np.minimum(np.searchsorted(self.hashes, hashes[maybe]), max(len(self.hashes) - 1, 0))
+        return maybe[self.hashes[spot] == hashes[maybe]] if len(maybe) else maybe
+
+
+def template_windows(ids: pa.Array, texts: pa.Array, lengths: tuple[int, ...], known: KnownTemplates | None = None,
+                     whole: bool = False) -> pa.RecordBatch:
+    """``id, at, words, template, slots`` of every window of the given lengths; with ``known`` only those in it.
+
+    ``slots`` holds the values behind the placeholders and is null for a window
+    taken word for word.  With ``whole``, windows shorter than the longest are
+    whole texts.  In windows of fewer than ``LEAST_WORDS`` words the signs between them count too.
     """
     row, code, words = split(texts)
     low, kind, name, ends = _kinds(words)
     there = np.array([bool(w) for w in low], bool)[code] if len(code) else np.zeros(0, bool)
+    signs = np.concatenate([np.zeros(1, np.uint64), np.cumsum(np.where(there, np.uint64(0), hash_words(words)[code] if len(code) else 0), dtype=np.uint64)])
+    signs = np.diff(signs[:-1][there], prepend=np.uint64(0))
     row, code = row[there], code[there]
     value = hash_words(low)[code] if len(code) else np.zeros(0, np.uint64)
     first = np.ones(len(row), bool)
     first[1:] = (row[1:] != row[:-1]) | ends[code[:-1]]
-    kinds = np.where((kind[code] == _WORD) & name[code] & ~first, _NAME, kind[code]) if len(code) else np.zeros(0, np.int8)
+    capital = (kind[code] == _WORD) & name[code] if len(code) else first
+    kinds = np.where(capital & ~first, _NAME, kind[code]) if len(code) else np.zeros(0, np.int8)
     seen = np.where(kinds == _WORD, value, kinds.astype(np.uint64))
-
-    count = np.bincount(row, minlength=len(texts))
-    start = np.concatenate([[0], np.cumsum(count)])[:-1]
-    last = np.minimum(np.maximum(count - size + 1, 1), count)
-    text = np.repeat(np.arange(len(texts)), last)
-    at = np.arange(len(text)) - np.repeat(np.cumsum(last) - last, last)
-    length = np.minimum(count, size)[text]
-    for n in shorter:
-        more = np.where(count > n, count - n + 1, 0)
-        text = np.concatenate([text, np.repeat(np.arange(len(texts)), more)])
-        at = np.concatenate([at, np.arange(more.sum()) - np.repeat(np.cumsum(more) - more, more)])
-        length = np.concatenate([length, np.full(more.sum(), n)])
-    begin = start[text] + at
-    # What stands before a passage must not tell whether its first word is a name: such windows are read both ways.
-    twice = np.flatnonzero(kinds[begin] == _NAME)
-    opens = np.arange(len(text) + len(twice)) >= len(text)
-    text, at, begin, length = (np.concatenate([x, x[twice]]) for x in (text, at, begin, length))
     plain = np.concatenate([[0], np.cumsum(kinds == _WORD)])
-    plain = plain[begin + length] - plain[begin] + opens
-    exact = plain < LEAST_WORDS
-    symbols, template = np.concatenate([seen, value]), exact.astype(np.uint64)
-    for i in range(size):
-        inside = slice(None) if not len(length) or i < length.min() else i < length
-        spot = begin[inside] + i + (exact | opens if i == 0 else exact)[inside] * len(seen)
-        template[inside] = mix(template[inside] + symbols[spot] + np.uint64(0x9E3779B97F4A7C15))
-    template = template.view(np.int64)
-    keep = ~(opens & exact)
-    if known is not None:
-        spot = np.minimum(np.searchsorted(known, template), max(len(known) - 1, 0))
-        keep &= known[spot] == template if len(known) else False
-    text, at, begin, length, template, exact, opens = (x[keep] for x in (text, at, begin, length, template, exact, opens))
-    slots = [None if e else value[b:c][kinds[b:c] != _WORD].view(np.int64).tolist()
-             for b, c, e in zip(begin + opens, begin + length, exact, strict=True)]
-    return pa.RecordBatch.from_arrays([ids.take(pa.array(text)), pa.array(at, pa.int64()), pa.array(template),
-                                       pa.array(slots, pa.list_(pa.int64())), pa.array(length, pa.int32())],
-                                      ["id", "at", "template", "slots", "words"])
-
-
-def _windows(rows: DataFrame, id_col: str, size: int, known: np.ndarray | None = None, shorter: tuple[int, ...] = ()) -> DataFrame:
+    exact, signed, loose = _Sums(value), _Sums(value + signs), _Sums(seen)
+    count = np.bincount(row, minlength=len(texts))
+    start = np.cumsum(count) - count
+    found: list[tuple[np.ndarray, np.ndarray, np.ndarray, int]] = []
+
+    def keep(begin: np.ndarray, template: np.ndarray, turned: np.ndarray | None, length: int) -> np.ndarray:
+        template = mix(template + np.uint64(2 * length + (turned is not None)))
+        kept = np.arange(len(begin)) if known is None else known.find(template)
+        found.append((begin[kept], template[kept], np.full(len(kept), -1) if turned is None else turned[kept].astype(int), length))
+        return kept
+
+    for n in lengths:
+        begin = np.flatnonzero(row[n - 1:] == row[:len(row) - n + 1]) if len(row) >= n else np.zeros(0, np.int64)
+        if whole and n < max(lengths):
+            begin = begin[count[row[begin]] == n]
+        verbatim = keep(begin, exact(begin, n) if n >= LEAST_WORDS else signed(begin, n) - signs[begin], None, n)
+        if n < LEAST_WORDS:
+            continue
+        if known is not None:
+            begin = np.delete(begin, verbatim)
+        telling = plain[begin + n] - plain[begin]
+        keep(begin[telling >= LEAST_WORDS], loose(begin[telling >= LEAST_WORDS], n), np.zeros((telling >= LEAST_WORDS).sum()), n)
+        # What stands before a passage must not tell whether its first word is a name: it is read both ways.
+        was_name = kinds[begin] == _NAME
+        both = capital[begin] & (telling + np.where(was_name, 1, -1) >= LEAST_WORDS)
+        begin, was_name = begin[both], was_name[both]
+        other = np.where(was_name, value[begin], np.uint64(_NAME))
+        keep(begin, loose(begin, n) - seen[begin] + other, np.ones(len(begin)), n)
+
+    slots = []
+    for begin, _, turned, n in found:
+        for b, t in zip(begin.tolist(), turned.tolist(), strict=True):
+            slot = kinds[b:b + n] != _WORD
+            slot[0] ^= t == 1
+            slots.append(None if t < 0 else value[b:b + n][slot].view(np.int64).tolist())
+    begin, template = (np.concatenate([f[i] for f in found]) for i in (0, 1))
+    text = row[begin]
+    return pa.RecordBatch.from_arrays([ids.take(pa.array(text)), pa.array(begin - start[text]),
+                                       pa.array(np.concatenate([np.full(len(f[0]), f[3], np.int32) for f in found])),
+                                       pa.array(template.view(np.int64)), pa.array(slots, pa.list_(pa.int64()))],
+                                      ["id", "at", "words", "template", "slots"])
+
+
+def _windows(rows: DataFrame, id_col: str, lengths: tuple[int, ...], hashes: np.ndarray | None = None, whole: bool = False) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = None if hashes is None else KnownTemplates(hashes.view(np.uint64))
         for batch in batches:
             for part in slices(batch, "text"):
-                yield template_windows(part.column("id"), part.column("text"), size, known, shorter)
+                yield template_windows(part.column("id"), part.column("text"), lengths, known, whole)
 
     return rows.select(F.col(id_col).cast("long").alias("id"), "text").mapInArrow(run, WINDOWS)
 
@@ -115,35 +158,22 @@ def _windows(rows: DataFrame, id_col: str, size: int, known: np.ndarray | None =
 def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW) -> DataFrame:
     """``doc_id, item_ids, n_windows`` for each document that holds a benchmark passage; clean ones have no row.
 
+    Where items share a passage, the one with the smallest id stands for all
+    that have it, so a sentence of very many items costs no more than one of a
+    single item.  ``n_windows`` counts the places in the document where a passage starts.
     Rows without an id cannot be named and are passed over; null and empty
-    texts hold nothing.  An item of fewer than ``LEAST_WORDS`` words is found as a
-    whole text only.  While the benchmark has at most a million windows, its
-    hashes go to the tasks, which then shuffle matching windows only; a larger
-    one is joined with all windows.
+    texts, and those of signs only, hold nothing.  While the benchmark has at most a million
+    passages, their hashes go to the tasks, which then shuffle matching windows only; a
+    larger one is joined with all windows.
     """
-    passages = _windows(benchmark, "item_id", size).where("id is not null").distinct()
-    hashes = passages.select("template").distinct().limit(BROADCAST_ROWS + 1).toArrow().column("template").to_numpy()
-    known = np.sort(hashes) if len(hashes) <= BROADCAST_ROWS else None
-    short = passages.where(F.col("words").between(LEAST_WORDS, size - 1)).select("words").distinct().collect()
-    found = _windows(docs, "doc_id", size, known, tuple(sorted(r["words"] for r in short))).where("id is not null").drop("words")
-    passage = broadcast_if_small(passages.select(F.col("id").alias("item_id"), F.col("at").alias("item_at"), "template",
-                                                 F.col("slots").alias("item_slots")))
-    hits = materialize(found.join(passage, "template").withColumn("copy", F.col("at") - F.col("item_at")))
-
-    copy = ["id", "item_id", "copy"]
-    pairs = hits.select(*copy, F.explode_outer(F.arrays_zip("item_slots", "slots")).alias("pair"))
-    honest = (pairs.groupBy(*copy, "pair.item_slots").agg((F.min("pair.slots").eqNullSafe(F.max("pair.slots"))).alias("one"))
-              .groupBy(*copy).agg(F.min("one").alias("consistent")))
-    loose = F.when(F.col("item_slots").isNotNull(), F.col("item_at"))
-    sizes = passages.groupBy(F.col("id").alias("item_id")).agg(
-        F.countDistinct("at").alias("_all"), F.countDistinct(F.when(F.col("slots").isNotNull(), F.col("at"))).alias("_all_loose"))
-    same = F.col("slots").eqNullSafe(F.col("item_slots"))
-    covered = (hits.join(honest, copy).where(F.col("consistent") | same).groupBy("id", "item_id")
-               .agg(F.countDistinct(F.when(F.col("consistent"), F.col("item_at"))).alias("_honest"),
-                    F.countDistinct(F.when(F.col("consistent"), loose)).alias("_loose"),
-                    F.countDistinct(F.when(same, F.col("item_at"))).alias("_same"), F.countDistinct("item_at").alias("n_windows")))
-    whole = (F.col("_honest") >= F.least(F.lit(LEAST_WINDOWS), "_all")) | (F.col("_same") > size)
-    changed = (F.col("_loose") > 0) & (F.col("_loose") >= F.least(F.lit(LEAST_WINDOWS), "_all_loose"))
-    return (covered.join(broadcast_if_small(sizes), "item_id").where(whole | changed)
+    windows = materialize(_windows(benchmark, "item_id", tuple(range(1, size + 1)), whole=True).where("id is not null")
+                          .withColumn("same_as", F.transform("slots", lambda s: F.array_position("slots", s).cast("int")))
+                          .groupBy("words", "template", "same_as").agg(F.min("id").alias("item_id")))
+    hashes = windows.select("template").distinct().limit(BROADCAST_ROWS + 1).toArrow().column("template").to_numpy()
+    lengths = tuple(r["words"] for r in windows.select("words").distinct().orderBy("words").collect())
+    found = _windows(docs, "doc_id", lengths, hashes if len(hashes) <= BROADCAST_ROWS else None).where("id is not null")
+    pairs = F.arrays_zip("slots", "same_as")
+    consistent = F.col("slots").isNull() | F.forall(pairs, lambda p: p["slots"] == F.element_at("slots", p["same_as"]))
+    return (found.join(broadcast_if_small(windows), ["words", "template"]).where(consistent)
             .groupBy(F.col("id").alias("doc_id"))
-            .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.sum("n_windows").alias("n_windows")))
+            .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.count_distinct("at").alias("n_windows")))

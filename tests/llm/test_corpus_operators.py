@@ -160,7 +160,7 @@ def test_leaks_are_found_when_numbers_and_names_change(spark):
     texts = [*ODD, f"{_words(50, 1)} {question} {_words(50, 2)}", f"{_words(9, 3)} {other}", mixed, _words(400, 4)]
     benchmark = spark.createDataFrame([(1, question), (2, None), (3, ""), (4, _words(30, 9))], "item_id bigint, text string")
     got = {r["doc_id"]: r["item_ids"] for r in decontaminate.find_leaks(_docs(spark, texts), benchmark).collect()}
-    assert got == {len(ODD) + 1: [1], len(ODD) + 2: [1]}
+    assert got == {len(ODD) + i: [1] for i in (1, 2, 3)}  # the last one keeps 15 words of the question as they are
     assert decontaminate.find_leaks(_docs(spark, texts), benchmark.limit(0)).count() == 0
 
 
@@ -183,6 +183,50 @@ def test_leaks_are_found_whatever_stands_before(spark):
     assert _leaks(spark, [item], [f"Question 4\n{item}", f"End. {item}", f"the {item}"]) == {0: [0], 1: [0], 2: [0]}
 
 
+def test_short_items_are_found_inside_texts(spark):
+    """Items made up for this test; signs tell short ones apart."""
+    items = ["2 + 2 = ?", "Who?", "Name the tallest peak", "???"]
+    texts = ["what is 2 + 2 = ? Answer", "page 2 2 of", "they asked: who? me", "now name the tallest peak here", "the tallest peak", "2 - 2 ="]
+    assert _leaks(spark, items, texts) == {0: [0], 2: [1], 3: [2]}
+
+
+def test_leaks_equal_a_search_for_every_passage(spark):
+    """Texts over few words, so that many passages recur."""
+    draw = random.Random(8)
+    base = [f"w{draw.randrange(4)}" for _ in range(60)]
+
+    def text(n):
+        start = draw.randrange(60)
+        return [w if draw.random() < 0.97 else "other" for w in (base[start:] + base)[:n]]
+
+    items, texts = [text(draw.choice([1, 3, 6, 12, 13, 14, 30])) for _ in range(12)], [text(draw.randrange(50)) for _ in range(150)]
+    items = [i for i in items if len(i) > 3]
+
+    def holds(words, item):
+        n = min(len(item), decontaminate.WINDOW)
+        passages = {tuple(item[i:i + n]) for i in range(len(item) - n + 1)}
+        return any(tuple(words[i:i + n]) in passages for i in range(len(words) - n + 1))
+
+    got = _leaks(spark, [" ".join(i) for i in items], [" ".join(t) for t in texts])
+    assert set(got) == {i for i, t in enumerate(texts) if any(holds(t, item) for item in items)}
+    assert all(holds(texts[i], items[j]) for i, found in got.items() for j in found)
+
+
+def test_more_text_never_clears_a_document(spark):
+    """A passage made up for this test, cut off after each word; the second half has a conflicting number."""
+    item = f"{_words(7, 1)} 12 {_words(7, 2)} 12 {_words(20, 3)}"
+    words = item.replace("12", "15", 1).split()
+    got = _leaks(spark, [item], [" ".join(words[:n]) for n in range(len(words) + 1)])
+    assert sorted(got) == list(range(min(got), len(words) + 1))
+
+
+def test_a_sentence_of_many_items_costs_one_row(spark):
+    sentence = _words(20, 5)
+    benchmark = spark.range(3000).select(F.col("id").alias("item_id"), F.concat(F.lit(sentence), F.lit(" end"), F.col("id")).alias("text"))
+    docs = _docs(spark, [f"{_words(9, i)} {sentence}" for i in range(50)])
+    assert [r["item_ids"] for r in decontaminate.find_leaks(docs, benchmark).collect()] == [[0]] * 50
+
+
 def test_leaks_quoted_with_one_conflicting_number_are_found(spark):
     """A passage made up for this test."""
     item = f"{_words(8, 1)} 12 {_words(30, 2)} 12 {_words(10, 3)}"
