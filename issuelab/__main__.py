@@ -18,6 +18,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from issuelab.session import DEFAULT_CONF
+from issuelab.sources.tables import write_corpus_csv
+
 PLAN_MODULES = ["archive", "corpus", "community", "changes", "recommendations", "similarity", "webhooks", "ml"]
 
 
@@ -51,16 +54,14 @@ def main(argv: list[str] | None = None) -> int:
     if not args.tables or not args.out:
         parser.error("--tables and --out are required")
     builder = SparkSession.builder.appName(f"issuelab-{args.job}")
+    for key in ("spark.sql.session.timeZone", "spark.sql.variant.allowDuplicateKeys"):
+        builder = builder.config(key, DEFAULT_CONF[key])
     spark = builder.getOrCreate()
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
     result = registry[args.job](spark, args.tables)
-    writer = result.write.mode(args.mode)
     if args.format == "csv":
-        writer.option("header", True).option("escape", '"').option("quoteAll", True).option("lineSep", "\n").csv(args.out)
-    elif args.format == "json":
-        writer.json(args.out)
+        write_corpus_csv(result, args.out, args.mode)
     else:
-        writer.parquet(args.out)
+        result.write.mode(args.mode).format(args.format).save(args.out)
     return 0
 
 

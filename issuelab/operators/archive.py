@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from issuelab.functions import text as tx
 from issuelab.functions.draw import draw_key
-from issuelab.functions.json import is_valid, parse_json, variant_scalar
+from issuelab.functions.json import is_valid, parse_json, with_scalars
 from issuelab.functions.time import date_range_filter, whole_days_between
 from issuelab.operators.asof import count_before
 from issuelab.session import materialize
@@ -223,6 +223,5 @@ JSON_PATHS = [("action", "$.action"), ("issue_id", "$.issue.id"), ("issue_title"
 
 
 def json_scalars(events: DataFrame, paths: list[tuple[str, str]] = JSON_PATHS) -> DataFrame:
-    """Scalar payload fields as text; NULL for absent, JSON null, objects, arrays and invalid JSON."""
-    v = events.select("event_id", F.try_parse_json("payload").alias("v"))
-    return v.select("event_id", *[variant_scalar(F.col("v"), path).alias(name) for name, path in paths])
+    """Scalar payload fields as text, numbers as spelled; NULL for absent, JSON null, objects, arrays and invalid JSON."""
+    return with_scalars(events, "event_id", "payload", paths)

@@ -34,6 +34,12 @@ def points_totals(users: DataFrame, points_log: DataFrame) -> DataFrame:
                       (~total.eqNullSafe(F.col("stored_total"))).alias("differs"))
 
 
+def replace_totals(users: DataFrame, points_log: DataFrame) -> DataFrame:
+    """The user table with every stored total replaced by the ledger's."""
+    totals = points_totals(users, points_log).select(F.col("user_id").alias("id"), F.col("points_total").alias("_total")).distinct()
+    return users.join(totals, "id").withColumn("points_total", F.col("_total")).select(*users.columns)
+
+
 def leaderboard(users: DataFrame, limit: int = 10) -> DataFrame:
     """Top users by stored points, then id; rank is the list position."""
     top = users.orderBy(F.col("points_total").desc(), F.col("id")).limit(limit)

@@ -88,14 +88,26 @@ def apply_expiry(enrollments: DataFrame, expired: DataFrame) -> DataFrame:
 def notifications_for(completions: DataFrame, expired: DataFrame,
                       as_of: str | dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """One unread notification per merge completion and per expiry."""
-    merged = completions.select(
+    return merge_notifications(completions).unionByName(expiry_notifications(expired, as_of))
+
+
+def merge_notifications(completions: DataFrame) -> DataFrame:
+    return completions.select(
         F.lit("merged").alias("kind"), "enrollment_id", "user_id",
         F.format_string("Your pull request was merged and your contribution is complete: %s",
                         F.coalesce("pr_url", F.lit(""))).alias("message"),
         F.lit(False).alias("is_read"), F.col("completed_at").alias("created_at"))
-    stale = expired.select(F.lit("stale").alias("kind"), F.col("id").alias("enrollment_id"), "user_id", "message",
-                           F.lit(False).alias("is_read"), _as_of(as_of).alias("created_at"))
-    return merged.unionByName(stale)
+
+
+def expiry_notifications(expired: DataFrame, as_of: str | dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    return expired.select(F.lit("stale").alias("kind"), F.col("id").alias("enrollment_id"), "user_id", "message",
+                          F.lit(False).alias("is_read"), _as_of(as_of).alias("created_at"))
+
+
+def add_notifications(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """``stored`` and those of ``new`` that no earlier run stored; there is one for each kind and enrollment."""
+    key = ["kind", "enrollment_id"]
+    return stored.unionByName(new.join(stored.select(*key), key, "left_anti"))
 
 
 def pending_notifications(notifications: DataFrame, limit: int = 100, preview_chars: int = 80) -> DataFrame:

@@ -13,11 +13,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from issuelab import schemas
+from issuelab.operators import community as cm
 from issuelab.operators import lifecycle as lc
 from issuelab.operators import rewards as rw
 from issuelab.plans.common import Tables
 from issuelab.session import checkpoint_dir
-from issuelab.sources.tables import write_tables
+from issuelab.sources.tables import read_or_empty, write_tables
 
 
 def _append(stored: DataFrame, rows: DataFrame) -> DataFrame:
@@ -47,8 +49,22 @@ def admit(t) -> dict[str, DataFrame]:
 
 
 def expire(t) -> dict[str, DataFrame]:
-    """Enrollments past the cutoff become stale."""
-    return {"enrollments": lc.apply_expiry(t.enrollments, lc.expire_stale(t.enrollments))}
+    """Enrollments past the cutoff become stale, and their users are notified."""
+    expired = lc.expire_stale(t.enrollments)
+    return {"enrollments": lc.apply_expiry(t.enrollments, expired),
+            "notifications": lc.add_notifications(t.notifications, lc.expiry_notifications(expired))}
+
+
+def total(t) -> dict[str, DataFrame]:
+    """Stored points totals follow the ledger."""
+    return {"app_users": cm.replace_totals(t.app_users, t.points_log)}
+
+
+def award_extra(t) -> dict[str, DataFrame]:
+    """First-enrollment, language and streak badges; a new streak badge also brings points."""
+    got = rw.extra_badges(t.enrollments, t.app_issues, t.badges, t.user_badges)
+    ledger = _append(t.points_log, got["points"])
+    return {"user_badges": _append(t.user_badges, got["badges"]), "points_log": ledger, "app_users": cm.replace_totals(t.app_users, ledger)}
 
 
 def update(t) -> dict[str, DataFrame]:
@@ -58,13 +74,20 @@ def update(t) -> dict[str, DataFrame]:
             "app_users": lc.apply_changes(changes, t.app_users, "user")}
 
 
-def _publish(spark: SparkSession, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def with_notifications(spark: SparkSession, location: str) -> Tables:
+    """The stored tables; before anyone was notified there is no notifications table."""
+    tables = Tables(spark, location)
+    tables.notifications = read_or_empty(spark, location, "notifications", schemas.NOTIFICATIONS)
+    return tables
+
+
+def publish(spark: SparkSession, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return write_tables(tables, f"{checkpoint_dir(spark)}/tables-{uuid.uuid4().hex}")
 
 
 def gamification_events_table(spark: SparkSession, location: str) -> DataFrame:
     """The activity log after the contribution checks are settled; all tables that this changes are written."""
-    return _publish(spark, settle(Tables(spark, location)))["gamification_events"].select(
+    return publish(spark, settle(Tables(spark, location)))["gamification_events"].select(
         F.col("id").alias("event_id"), "action_id", "user_id", "event_type", "badge_id", "extra_data", "created_at")
 
 
@@ -73,4 +96,25 @@ def refresh_users(spark: SparkSession, location: str) -> DataFrame:
     t = Tables(spark, location)
     settled = rw.settle_contributions(t.user_actions, t.enrollments, t.app_users, t.points_log, t.badges, t.user_badges)
     users = lc.refresh_users(t.user_actions, t.app_users, t.enrollments, settled["summary"])
-    return _publish(spark, {"app_users": users})["app_users"]
+    return publish(spark, {"app_users": users})["app_users"]
+
+
+def expire_stale(spark: SparkSession, location: str) -> DataFrame:
+    """Enrollments that expire at the default cutoff; the enrollments and notifications that this leaves are written."""
+    t = with_notifications(spark, location)
+    publish(spark, expire(t))
+    return lc.expire_stale(t.enrollments)
+
+
+def points_totals(spark: SparkSession, location: str) -> DataFrame:
+    """Ledger totals next to stored totals for every user; the users table is written with the ledger's totals."""
+    t = Tables(spark, location)
+    publish(spark, total(t))
+    return cm.points_totals(t.app_users, t.points_log)
+
+
+def extra_badges(spark: SparkSession, location: str) -> DataFrame:
+    """First-enrollment, three-language and streak badges newly met; badges, ledger and totals are written."""
+    t = Tables(spark, location)
+    publish(spark, award_extra(t))
+    return rw.extra_badges(t.enrollments, t.app_issues, t.badges, t.user_badges)["badges"]

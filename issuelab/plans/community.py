@@ -12,12 +12,6 @@ from issuelab.operators import insights
 from issuelab.plans.common import Tables
 
 
-def points_totals(spark: SparkSession, location: str) -> DataFrame:
-    """Ledger totals next to stored totals for every user."""
-    t = Tables(spark, location)
-    return cm.points_totals(t.app_users, t.points_log)
-
-
 def leaderboard(spark: SparkSession, location: str, limit: int = 10) -> DataFrame:
     """Top users by stored points."""
     return cm.leaderboard(Tables(spark, location).app_users, limit)
@@ -99,12 +93,6 @@ def gamification_log(spark: SparkSession, location: str) -> DataFrame:
     return _settle(spark, location)["events"]
 
 
-def extra_badges(spark: SparkSession, location: str) -> DataFrame:
-    """First-enrollment, three-language and streak badges newly met."""
-    t = Tables(spark, location)
-    return rw.extra_badges(t.enrollments, t.app_issues, t.badges, t.user_badges)["badges"]
-
-
 def admit_enrollments(spark: SparkSession, location: str) -> DataFrame:
     """Decisions on the enroll requests of the action log."""
     t = Tables(spark, location)
@@ -112,11 +100,6 @@ def admit_enrollments(spark: SparkSession, location: str) -> DataFrame:
         "action_id", "user_id", "issue_id", "outcome")
 
 
-def expire_stale(spark: SparkSession, location: str) -> DataFrame:
-    """Enrollments that expire at the default cutoff, with their notification text."""
-    return lc.expire_stale(Tables(spark, location).enrollments)
-
-
 def upsert_users(spark: SparkSession, location: str) -> DataFrame:
     """Users created or updated by login actions."""
     t = Tables(spark, location)

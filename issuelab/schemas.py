@@ -31,7 +31,7 @@ BADGES = _struct(("id", L), ("name", S), ("description", S), ("trigger_condition
                  ("created_at", TS))
 USER_BADGES = _struct(("id", L), ("user_id", L), ("badge_id", L), ("earned_at", TS))
 GAMIFICATION_EVENTS = _struct(("id", L), ("user_id", L), ("event_type", S), ("extra_data", S), ("created_at", TS))
-NOTIFICATIONS = _struct(("id", L), ("user_id", L), ("message", S), ("is_read", B), ("created_at", TS))
+NOTIFICATIONS = _struct(("kind", S), ("enrollment_id", L), ("user_id", L), ("message", S), ("is_read", B), ("created_at", TS))
 
 ARCHIVE_EVENTS = _struct(("event_id", L), ("type", S),
                          ("actor", _struct(("id", L), ("login", S))),

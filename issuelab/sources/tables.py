@@ -29,6 +29,12 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(location, name))
 
 
+def read_or_empty(spark: SparkSession, location: str, name: str, schema: T.StructType) -> DataFrame:
+    """A stored table, or an empty one if none was written yet."""
+    path = table_path(location, name)
+    return spark.read.schema(schema).parquet(path) if storage.exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def read_event_archive(spark: SparkSession, location: str, start: str | None = None,
                        end: str | None = None, name: str = "archive_events") -> DataFrame:
     """Day shards of the public event archive for an inclusive ``day`` range.

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from types import SimpleNamespace
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from issuelab import schemas
 from issuelab.operators import community, lifecycle, rewards
@@ -20,7 +22,7 @@ NAMES = ["user_actions", "enrollments", "app_users", "app_issues", "app_repos",
 @pytest.fixture(scope="module")
 def stored(spark, sf001):
     tables = Tables(spark, sf001)
-    return SimpleNamespace(**{name: getattr(tables, name) for name in NAMES})
+    return SimpleNamespace(**{name: getattr(tables, name) for name in NAMES}, notifications=spark.createDataFrame([], schemas.NOTIFICATIONS))
 
 
 def _after(stored, changed, folder):
@@ -61,7 +63,7 @@ def test_each_badge_comes_from_the_first_check_that_meets_its_rule(stored):
         assert action == r["action_id"]
 
 
-@pytest.mark.parametrize("change", [changes.admit, changes.expire, changes.update])
+@pytest.mark.parametrize("change", [changes.admit, changes.expire, changes.update, changes.total, changes.award_extra])
 def test_a_second_run_changes_nothing(stored, tmp_path, change):
     first = change(stored)
     assert any(not df.exceptAll(getattr(stored, name)).isEmpty() for name, df in first.items())
@@ -70,6 +72,36 @@ def test_a_second_run_changes_nothing(stored, tmp_path, change):
         assert df.exceptAll(getattr(new, name)).isEmpty() and df.count() == getattr(new, name).count()
 
 
+def test_expiries_notify_once(stored, tmp_path):
+    expired = {r["id"]: r["user_id"] for r in lifecycle.expire_stale(stored.enrollments).collect()}
+    new = _after(stored, changes.expire(stored), tmp_path)
+    notes = new.notifications.collect()
+    assert {r["enrollment_id"]: r["user_id"] for r in notes} == expired and len(notes) == len(expired) > 0
+    # A run that stopped before it wrote the enrollments finds the same expiries again.
+    assert lifecycle.add_notifications(new.notifications, lifecycle.expiry_notifications(lifecycle.expire_stale(stored.enrollments))).count() == len(notes)
+    order = sorted(notes, key=lambda r: (r["created_at"], r["kind"], r["enrollment_id"]))[:5]
+    pending = lifecycle.pending_notifications(new.notifications, 5, 10).orderBy("position").collect()
+    assert [(r["position"], r["enrollment_id"], r["preview"]) for r in pending] == [
+        (i, r["enrollment_id"], r["message"][:10]) for i, r in enumerate(order, 1)]
+    read = new.notifications.withColumn("is_read", F.lit(True))
+    assert lifecycle.pending_notifications(read).count() == 0
+
+
+def test_totals_and_streaks_are_stored(spark, tmp_path):
+    """Made-up users: 1 completes something on each of seven days, 2 has a stale total."""
+    users = spark.createDataFrame([(i, f"u{i}", i, None, None, "beginner", None, 5, False, None, None) for i in (1, 2)], schemas.APP_USERS)
+    done = [(i, 1, i, "completed", None, None, dt.datetime(2024, 3, i, 12)) for i in range(1, 8)]
+    t = SimpleNamespace(
+        app_users=users, enrollments=spark.createDataFrame(done, schemas.ENROLLMENTS), app_issues=spark.createDataFrame([], schemas.APP_ISSUES),
+        badges=spark.createDataFrame([(3, "Streak", None, "7_day_streak", None, None)], schemas.BADGES),
+        user_badges=spark.createDataFrame([], schemas.USER_BADGES),
+        points_log=spark.createDataFrame([(1, 2, 100, "merged_pr", None, None)], schemas.POINTS_LOG))
+    new = _after(t, changes.award_extra(t), tmp_path)
+    assert {(r["id"], r["points_total"]) for r in new.app_users.collect()} == {(1, 20), (2, 100)}
+    assert [(r["user_id"], r["badge_id"]) for r in new.user_badges.collect()] == [(1, 3)]
+    assert {r["id"]: r["points_total"] for r in changes.total(t)["app_users"].collect()} == {1: 0, 2: 100}
+
+
 def test_users_take_each_field_from_its_own_source(spark):
     # Made-up users: 1 logs in and settles a check, 2 edits the profile, 3 repeats the external id of 1, 4 does nothing.
     users = spark.createDataFrame([
