@@ -128,7 +128,7 @@ def write_snapshot(df: DataFrame, base: str, name: str, version: int) -> str:
     return os.path.join(version_dir, attempt)
 
 
-def latest_snapshot(spark: SparkSession, base: str, name: str, schema: T.StructType,
+def latest_snapshot(spark: SparkSession, base: str, name: str, schema: T.StructType | None = None,
                     before: int | None = None) -> DataFrame | None:
     """The highest published version of a snapshot table, below ``before`` if given, or None."""
     root = os.path.join(base, name)
@@ -137,7 +137,8 @@ def latest_snapshot(spark: SparkSession, base: str, name: str, schema: T.StructT
             continue
         marker = os.path.join(root, version, "_PUBLISHED")
         if storage.exists(spark, marker):
-            return spark.read.schema(schema).parquet(os.path.join(root, version, storage.read_text(spark, marker).strip()))
+            path = os.path.join(root, version, storage.read_text(spark, marker).strip())
+            return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     return None
 
 
