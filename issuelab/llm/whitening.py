@@ -238,7 +238,7 @@ def whiten(table: DataFrame, id_col: str = "vec_id", vector_col: str = "embeddin
     def run(batches: Batches) -> Batches:
         for batch in batches:
             apart = n * _integers(batch.column("vector"), size) - sums
-            fits = (apart.astype(np.float64) ** 2).sum(axis=1) < 2.0 ** 62
+            fits = (apart.astype(np.float64) ** 2).sum(axis=1) < 2.0 ** 63 - 2.0 ** 20  # less what rounding may hide
             out = np.full((len(apart), len(order)), np.nan)
             out[:, ~flat] = apart / n @ scaled
             times = len(order)
