@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from issuelab.operators.ranking import first_n_per_group
+from issuelab.operators.ranking import first_n_per_group, rank_within
 from issuelab.operators.rewards import BADGE_EVENT, POINT_RULES
+from issuelab.session import materialize
 
 LEVELS = ("beginner", "intermediate", "advanced")
 
@@ -43,22 +44,31 @@ def contributor_retention(prs: DataFrame) -> DataFrame:
 
 
 def enrollment_outcomes(enrollments: DataFrame, users: DataFrame, issues: DataFrame) -> DataFrame:
-    """How enrollments end, by skill level, difficulty and whether user and issue share a language."""
+    """How enrollments end, by skill level, difficulty and whether user and issue share a language.
+
+    The median comes from the middle positions of the ranked times, so no task holds all times of a group.
+    """
+    group = ["skill_level", "difficulty", "language_match"]
     u = users.select(F.col("id").alias("user_id"), "skill_level", F.nullif("primary_language", F.lit("")).alias("_speaks"))
     i = issues.select(F.col("id").alias("issue_id"), "difficulty", F.nullif("language", F.lit("")).alias("_needs"))
-    rows = enrollments.select("user_id", "issue_id", "status", "enrolled_at", "completed_at").join(u, "user_id", "left").join(
-        i, "issue_id", "left")
     match = (F.when(F.col("_speaks").isNull() | F.col("_needs").isNull(), "unset")
              .when(F.col("_speaks") == F.col("_needs"), "same").otherwise("other"))
     days = (F.unix_micros("completed_at") - F.unix_micros("enrolled_at")) / 86_400_000_000
+    rows = materialize(enrollments.select("user_id", "issue_id", "status", "enrolled_at", "completed_at")
+                       .join(u, "user_id", "left").join(i, "issue_id", "left")
+                       .select(F.coalesce("skill_level", F.lit("unknown")).alias("skill_level"),
+                               F.coalesce("difficulty", F.lit("unknown")).alias("difficulty"), match.alias("language_match"),
+                               "status", F.when(F.col("status") == "completed", days).alias("days")))
     counts = [F.count_if(F.col("status") == s).alias(n) for s, n in
               (("completed", "completed"), ("dropped", "dropped"), ("stale", "stale"), ("enrolled", "active"))]
-    out = rows.groupBy(F.coalesce("skill_level", F.lit("unknown")).alias("skill_level"),
-                       F.coalesce("difficulty", F.lit("unknown")).alias("difficulty"), match.alias("language_match")).agg(
-        F.count(F.lit(1)).alias("enrollments"), *counts, F.median(F.when(F.col("status") == "completed", days)).alias("median_days"))
+    out = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("enrollments"), *counts, F.count("days").alias("_timed"))
+    ranked = rank_within(rows.where("days is not null").select(*group, "days"), group, ["days"], "_at")
+    middle = (ranked.join(out.select(*group, "_timed"), group).where("_at in ((_timed + 1) div 2, _timed div 2 + 1)")
+              .groupBy(*group).agg(F.avg("days").alias("median_days")))
     ended = F.col("completed") + F.col("dropped") + F.col("stale")
-    return out.select("skill_level", "difficulty", "language_match", "enrollments", "completed", "dropped", "stale", "active",
-                      F.when(ended > 0, F.col("completed") / ended).alias("completion_rate"), "median_days")
+    return out.join(middle, group, "left").select(
+        *group, "enrollments", "completed", "dropped", "stale", "active",
+        F.when(ended > 0, F.col("completed") / ended).alias("completion_rate"), "median_days")
 
 
 def cleaned_label_report(before: DataFrame, after: DataFrame) -> DataFrame:
