@@ -30,8 +30,9 @@ from issuelab.session import materialize
 #: Insults that count whatever the labels say.
 INSULTS = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
 INSULT_WEIGHT = 4.0
-#: Harmless phrases that begin with an entry of the lexicon.
-EXCEPTIONS = ("clown fish", "idiot proof", "pathetic fallacy", "trash bag", "trash can", "trash collection")
+#: Harmless phrases that begin with an entry of the lexicon; they end where a word ends.
+EXCEPTIONS = ("clown fish", "idiot proof", "pathetic fallacy", "trash bag", "trash bags", "trash can", "trash cans",
+              "trash collection")
 
 #: Cyrillic and Greek letters that look like the Latin ones.
 LOOKALIKES = dict(zip("авекмнорстухіѕјԁɡ" + "αεικνορτυχ", "abekmhopctyxisjdg" + "aeiknoptux", strict=True))
@@ -42,6 +43,7 @@ STAND_INS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b
 SAMPLE = 20_000
 STEM_LENGTHS = range(3, 13)
 LEAST_TEXTS = 5
+#: Only so many stems, those with the largest surplus of toxic texts, are candidates for the lexicon.
 MOST_STEMS = 2_000
 
 _FOLD = str.maketrans(LOOKALIKES)
@@ -58,6 +60,11 @@ def fold(text: str | None) -> str:
     return " " + _GAP.sub(" ", text).strip()
 
 
+def _apart(folded: str) -> str:
+    """Folded words with a blank on either side, so that a phrase can end at a word's end and leave the next word whole."""
+    return folded.replace(" ", "  ")[1:] + " "
+
+
 class ToxicityModel(NamedTuple):
     """Stem weights, and the logistic curve over the summed weight and the number of words."""
 
@@ -72,12 +79,12 @@ class Scorer:
         for stem, weight in model.weights.items():
             self.automaton.add_word(f" {stem}", weight)
         for phrase in EXCEPTIONS:
-            self.automaton.add_word(f" {phrase}", 0.0)
+            self.automaton.add_word(_apart(f" {phrase}"), 0.0)
         self.automaton.make_automaton()
 
     def features(self, text: str | None) -> tuple[float, float]:
         folded = fold(text)
-        total = sum(weight for _, weight in self.automaton.iter_long(folded))
+        total = sum(weight for _, weight in self.automaton.iter_long(_apart(folded)))
         return math.log1p(total), math.log1p(folded.count(" "))
 
     def score(self, text: str | None) -> float:

@@ -122,6 +122,8 @@ def test_toxicity_learns_and_folds(spark):
     assert scorer.score("what a grobnikal!") > 0.5 > scorer.score("what a day")
     assert scorer.features("an 1d10t, an idiоt")[0] == pytest.approx(math.log1p(2 * toxicity.INSULT_WEIGHT))
     assert scorer.features("by the trash can")[0] == 0
+    one = pytest.approx(math.log1p(toxicity.INSULT_WEIGHT))
+    assert scorer.features("trash cannot win")[0] == scorer.features("the trash can, idiot")[0] == one
     scored = toxicity.score_texts(_docs(spark, ODD), model, "s").toPandas()
     assert len(scored) == len(ODD) and scored.s.between(0, 1).all()
     assert toxicity.train(_docs(spark, texts).limit(0), labels).weights
