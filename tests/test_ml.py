@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -82,3 +83,13 @@ def test_unknown_label_fails(spark):
     df = spark.createDataFrame([(1, "expert")], "line_no long, difficulty_label string")
     with pytest.raises(Exception):
         ft.encode_labels(df).collect()
+
+
+def test_terms_of_a_long_text_take_linear_time(spark):
+    words = [f"w{i}" for i in range(40_000)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, "one"), (3, ""), (4, "a bb a cc bb")], "line_no long, text string")
+    start = time.time()
+    found = {r[0]: r[1] for r in docs.select("line_no", ft.terms_of(F.col("text"))).collect()}
+    assert time.time() - start < 20
+    assert found[1] == words + [f"{a} {b}" for a, b in zip(words, words[1:])]
+    assert found[2] == ["one"] and found[3] == [] and found[4] == ["bb", "cc", "bb", "bb cc", "cc bb"]
